@@ -149,8 +149,28 @@ def intake_rolling_3d(spark: SparkSession, root: str) -> DataFrame:
     return nutrition.intake_rolling_3d(Inputs(spark, root).days)
 
 
+DAILY_NUTRITION_COLUMNS = (
+    "athlete_id",
+    "log_date",
+    "day_type",
+    "calories",
+    "protein_g",
+    "goal_id",
+    "calories_goal",
+    "protein_g_goal",
+    "hit_protein_goal",
+    "hit_calorie_goal",
+    "calories_from_macros",
+    "calories_3d_avg",
+    "protein_g_3d_avg",
+    "strava_runs",
+    "strava_run_km",
+)
+
+
 def daily_nutrition(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).nutrition
+    """The daily nutrition mart's headline columns (the mart itself keeps every goal column)."""
+    return Inputs(spark, root).nutrition.select(*DAILY_NUTRITION_COLUMNS)
 
 
 # --- sensor series -----------------------------------------------------------
@@ -475,8 +495,7 @@ def report_json_lines(spark: SparkSession, root: str) -> DataFrame:
 def sync_lag_by_athlete(spark: SparkSession, root: str) -> DataFrame:
     """How late activities reach the export, per athlete."""
     laps = Inputs(spark, root).laps
-    per_activity = laps.groupBy("activity_id").agg(
-        F.first("athlete_id").alias("athlete_id"),
+    per_activity = laps.groupBy("athlete_id", "activity_id").agg(
         F.min("synced_at").alias("first_sync"),
         F.max(staging.parse_iso_date("run_date")).alias("run_date"),
         F.countDistinct("synced_at").alias("syncs"),

@@ -74,6 +74,9 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         root = sc_dir if sc_dir else None
+    if not root:
+        # The warehouse folder is shared storage by design, so it is the fallback.
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can read and write"
@@ -88,13 +91,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage of a plan that several later stages read, so the stages
-    share one computed copy that survives executor loss.  Without a
-    configured ``spark.checkpoint.dir`` the plan is returned unchanged.
+    share one computed copy that survives executor loss.
     """
     spark = df.sparkSession
-    try:
-        path = shared_dir(spark, "stages", name, fresh=True)
-    except RuntimeError:
-        return df
+    path = shared_dir(spark, "stages", name, fresh=True)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
