@@ -98,29 +98,27 @@ def classify_runs(features: DataFrame, labels: DataFrame, folds: int = 5) -> Dat
     """Score every feature row with ``p_workout``; labelled runs are scored out of fold.
 
     Fold = hash of the athlete modulo ``folds``.  A fold's runs are scored by a
-    model trained on the other folds' labels (or, with no labels there, on
-    the prior share of workouts); unlabelled runs by a model on all labels.
+    model trained on the other folds' labels; unlabelled runs by a model on
+    all labels.  Where the labels to learn from hold a single class, the
+    detector's own call (runs with detected reps) is used, softened to
+    0.75 / 0.25.
     """
     data = features.join(labels, "activity_id", "left").withColumn(
         "fold", F.pmod(F.xxhash64("athlete_id"), F.lit(folds))
     )
     labelled = data.filter(F.col("label").isNotNull())
-    prior = labelled.agg(F.avg("label").alias("p")).first()["p"]
-    if prior is None:
-        return features.select("activity_id", F.lit(0.0).alias("p_workout"))
+    detector_call = F.when(F.col("has_reps") > 0, F.lit(0.75)).otherwise(F.lit(0.25)).alias("p_workout")
     parts = []
     for k in range(folds):
         train = labelled.filter(F.col("fold") != k)
         held = labelled.filter(F.col("fold") == k)
-        classes = train.select("label").distinct().count()
-        if classes < 2:
-            p = prior if train.isEmpty() else train.agg(F.avg("label")).first()[0]
-            parts.append(held.select("activity_id", F.lit(float(p)).alias("p_workout")))
+        if train.select("label").distinct().count() < 2:
+            parts.append(held.select("activity_id", detector_call))
         else:
             parts.append(_fit_and_score(train, held))
     rest = data.filter(F.col("label").isNull())
     if labelled.select("label").distinct().count() < 2:
-        parts.append(rest.select("activity_id", F.lit(float(prior)).alias("p_workout")))
+        parts.append(rest.select("activity_id", detector_call))
     else:
         parts.append(_fit_and_score(labelled, rest))
     scores = reduce(DataFrame.unionByName, parts)

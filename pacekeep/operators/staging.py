@@ -155,10 +155,13 @@ def stage_samples(raw: DataFrame) -> DataFrame:
 def unique_samples(raw: DataFrame) -> DataFrame:
     """Typed samples with repeated (activity, second) copies counted once.
 
-    The de-duplication is an aggregate, so copies collapse map-side before
-    any shuffle, however many there are.
+    Rows equal in (activity, second) are copies, so a ``distinct`` over the
+    columns the metrics need removes them.  It is a hash aggregate on the raw
+    text, so copies collapse map-side before the shuffle however many there
+    are, and the text cleaning runs after the shuffle, spread over all tasks.
     """
-    return stage_samples(raw.dropDuplicates(["activity_id", "time"]))
+    needed = raw.select("activity_id", "athlete_id", "time", "distance", "heartrate", "altitude", "velocity_smooth")
+    return stage_samples(needed.distinct())
 
 
 INTAKE_MACROS = (

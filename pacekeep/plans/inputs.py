@@ -109,5 +109,11 @@ class Inputs:
     def valid_runs(self) -> DataFrame:
         return self.activities.filter(staging.valid_run("distance_m"))
 
+    def share(self, *names: str) -> "Inputs":
+        """Store the named models once (see ``materialize``) for jobs that read them several times."""
+        for name in names:
+            self.__dict__[name] = materialize(getattr(self, name), name)
+        return self
+
     def activity_ids(self) -> DataFrame:
         return self.laps.select("activity_id").filter(F.col("activity_id").isNotNull()).distinct()

@@ -279,7 +279,7 @@ def workout_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_facts(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).runs
+    return Inputs(spark, root).share("samples").runs
 
 
 def run_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +288,7 @@ def run_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workout_rep_facts(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root).share("samples")
     return runs.workout_rep_facts(i.reps, i.runs)
 
 
@@ -448,7 +448,9 @@ def declared_checks(i: Inputs) -> list[quality.Check]:
 
 
 def data_health_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_health(declared_checks(Inputs(spark, root)))
+    i = Inputs(spark, root).share("activities", "samples", "days", "goals", "km_splits")
+    i.share("runs")
+    return quality.data_health(declared_checks(i))
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -480,7 +482,7 @@ def delta_encoded_streams(spark: SparkSession, root: str) -> DataFrame:
 
 def run_detail_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Per valid run: nested split, rep and route arrays, flattened to JSON text per section."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root).share("activities", "samples")
     splits = runs.run_splits(i.km_splits, i.mile_splits, i.activities)
     rep_facts = runs.workout_rep_facts(i.reps, i.runs)
     profile = series.route_profile(i.samples, i.activities)
