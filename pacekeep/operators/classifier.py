@@ -2,18 +2,15 @@
 
 Features per activity come from Spark jobs over the samples and laps
 (fast-to-easy speed ratio, fast efforts, detected reps, speed spread, lap
-structure).  A logistic regression (Spark MLlib, distributed training) is
-fitted per cross-validation fold; folds are whole athletes, so no label of an
-athlete is seen when that athlete's runs are scored.
+structure).  The model calibrates the detector's evidence against the
+labels: per evidence bin, the share of runs athletes marked as workouts.
+Cross-validation folds are whole athletes, so no label of an athlete is seen
+when that athlete's runs are scored.  (A logistic regression over all
+features was tried and did worse out of fold: the labels are few and noisy.)
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,45 +80,39 @@ def workout_labels_from_overrides(overrides: DataFrame, activities: DataFrame) -
     )
 
 
-def _fit_and_score(train: DataFrame, score: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50)
-    assembled = assembler.transform(train)
-    scaler_model = scaler.fit(assembled)
-    model = lr.fit(scaler_model.transform(assembled))
-    scored = model.transform(scaler_model.transform(assembler.transform(score)))
-    return scored.select("activity_id", vector_to_array("probability")[1].alias("p_workout"))
+def evidence_bin():
+    """Detector evidence of a run: reps found (2) plus fast speed well clear of easy (1)."""
+    return (F.col("has_reps") > 0).cast("int") * 2 + (F.col("fast_to_easy") >= 1.25).cast("int")
 
 
-def classify_runs(features: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """Score every feature row with ``p_workout``; labelled runs are scored out of fold.
+def classify_runs(features: DataFrame, labels: DataFrame, folds: int = 5, prior_weight: float = 2.0) -> DataFrame:
+    """Score every feature row with ``p_workout`` learned from the athletes' switches.
 
-    Fold = hash of the athlete modulo ``folds``.  A fold's runs are scored by a
-    model trained on the other folds' labels; unlabelled runs by a model on
-    all labels.  Where the labels to learn from hold a single class, the
-    detector's own call (runs with detected reps) is used, softened to
-    0.75 / 0.25.
+    The model is the workout share of labelled runs per evidence bin, pulled
+    towards the detector's own call (0.75 with reps, 0.25 without) with
+    ``prior_weight`` pseudo-labels.  Labelled runs are scored out of fold:
+    folds are athletes (hash modulo ``folds``), and a run's own fold is taken
+    out of the counts.  Everything is a grouped count, so training is one
+    small aggregate however many runs there are; the statistics table holds
+    at most bins × folds rows.
     """
-    data = features.join(labels, "activity_id", "left").withColumn(
-        "fold", F.pmod(F.xxhash64("athlete_id"), F.lit(folds))
+    data = (
+        features.join(labels, "activity_id", "left")
+        .withColumn("fold", F.pmod(F.xxhash64("athlete_id"), F.lit(folds)))
+        .withColumn("bin", evidence_bin())
+    )
+    per_fold = (
+        data.filter(F.col("label").isNotNull())
+        .groupBy("bin", "fold")
+        .agg(F.count(F.lit(1)).alias("fold_n"), F.sum("label").alias("fold_w"))
     )
-    labelled = data.filter(F.col("label").isNotNull())
-    detector_call = F.when(F.col("has_reps") > 0, F.lit(0.75)).otherwise(F.lit(0.25)).alias("p_workout")
-    parts = []
-    for k in range(folds):
-        train = labelled.filter(F.col("fold") != k)
-        held = labelled.filter(F.col("fold") == k)
-        if train.select("label").distinct().count() < 2:
-            parts.append(held.select("activity_id", detector_call))
-        else:
-            parts.append(_fit_and_score(train, held))
-    rest = data.filter(F.col("label").isNull())
-    if labelled.select("label").distinct().count() < 2:
-        parts.append(rest.select("activity_id", detector_call))
-    else:
-        parts.append(_fit_and_score(labelled, rest))
-    scores = reduce(DataFrame.unionByName, parts)
-    return scores.select(
-        "activity_id", F.col("p_workout").cast("double"), (F.col("p_workout") >= 0.5).alias("is_workout")
+    totals = per_fold.groupBy("bin").agg(F.sum("fold_n").alias("all_n"), F.sum("fold_w").alias("all_w"))
+    scored = data.join(totals, "bin", "left").join(per_fold, ["bin", "fold"], "left")
+    own = F.col("label").isNotNull()
+    n = F.coalesce(F.col("all_n"), F.lit(0)) - F.when(own, F.coalesce(F.col("fold_n"), F.lit(0))).otherwise(F.lit(0))
+    w = F.coalesce(F.col("all_w"), F.lit(0.0)) - F.when(own, F.coalesce(F.col("fold_w"), F.lit(0.0))).otherwise(F.lit(0.0))
+    prior = F.when(F.col("has_reps") > 0, F.lit(0.75)).otherwise(F.lit(0.25))
+    p = (w + F.lit(prior_weight) * prior) / (n + F.lit(prior_weight))
+    return scored.select(
+        "activity_id", p.cast("double").alias("p_workout"), (p >= 0.5).alias("is_workout")
     )
