@@ -563,6 +563,58 @@ SELECT activity_id, list(dt ORDER BY elapsed_s) AS dt_s, list(dd ORDER BY elapse
 FROM d GROUP BY activity_id"""
 
 
+_SMOOTHED = f"""{SAMPLES_CTE},
+smoothed AS (
+    SELECT *, avg(speed_m_s) OVER (PARTITION BY activity_id ORDER BY elapsed_s
+                                   RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS smooth
+    FROM samples WHERE speed_m_s IS NOT NULL AND distance_m IS NOT NULL
+),
+thresholds AS (
+    SELECT activity_id,
+           quantile_cont(smooth, 0.25) FILTER (WHERE smooth > 1.0) AS easy_speed,
+           quantile_cont(smooth, 0.90) FILTER (WHERE smooth > 1.0) AS fast_speed
+    FROM smoothed GROUP BY activity_id
+)"""
+
+SPEED_THRESHOLDS_SQL = f"""WITH {_SMOOTHED}
+SELECT activity_id, easy_speed, fast_speed, (easy_speed + fast_speed) / 2 AS threshold_speed,
+       fast_speed >= 1.25 * easy_speed AS is_candidate
+FROM thresholds WHERE easy_speed IS NOT NULL"""
+
+FAST_EFFORTS_SQL = f"""WITH {_SMOOTHED},
+fast AS (
+    SELECT s.activity_id, s.elapsed_s, s.heart_rate_bpm
+    FROM smoothed s JOIN thresholds t USING (activity_id)
+    WHERE t.fast_speed >= 1.25 * t.easy_speed AND s.smooth >= (t.easy_speed + t.fast_speed) / 2
+),
+marked AS (
+    SELECT *, coalesce(elapsed_s - lag(elapsed_s) OVER (PARTITION BY activity_id ORDER BY elapsed_s) > 8, true) AS is_start
+    FROM fast
+),
+numbered AS (
+    SELECT *, sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY activity_id ORDER BY elapsed_s
+                                                  ROWS UNBOUNDED PRECEDING) AS effort_number
+    FROM marked
+)
+SELECT activity_id, CAST(effort_number AS INTEGER) AS effort_number, min(elapsed_s) AS first_s, max(elapsed_s) AS last_s,
+       avg(heart_rate_bpm) AS avg_hr, max(heart_rate_bpm) AS max_hr
+FROM numbered GROUP BY activity_id, effort_number"""
+
+DISTANCE_AT_TIME_SQL = f"""WITH {SAMPLES_CTE},
+s AS (
+    SELECT activity_id, elapsed_s, distance_m,
+           lead(elapsed_s) OVER (PARTITION BY activity_id ORDER BY elapsed_s) AS next_s,
+           lead(distance_m) OVER (PARTITION BY activity_id ORDER BY elapsed_s) AS next_d
+    FROM samples WHERE distance_m IS NOT NULL
+),
+points AS (SELECT activity_id, (min(elapsed_s) + max(elapsed_s)) / 2.0 + 0.25 AS at_s FROM s GROUP BY activity_id)
+SELECT p.activity_id, p.at_s,
+    (SELECT coalesce(s.distance_m + (p.at_s - s.elapsed_s) / nullif(s.next_s - s.elapsed_s, 0) * (s.next_d - s.distance_m),
+                     s.distance_m)
+     FROM s WHERE s.activity_id = p.activity_id AND s.elapsed_s <= p.at_s ORDER BY s.elapsed_s DESC LIMIT 1) AS distance_m
+FROM points p"""
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
     return globals()[f"{name.upper()}_SQL"]
