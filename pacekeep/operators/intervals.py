@@ -11,7 +11,9 @@ The stages, each usable on its own over any series keyed by ``activity_id``:
 5. ``edge_levels``: raw speed inside and just outside each effort.
 6. ``refine_edges``: start and end moved to where raw speed crosses the level
    midway between inside and outside, interpolated in time.
-7. ``interpolate_asof``: distance at a fractional time.
+7. ``interpolate_asof``: distance at a fractional time (inside the pipeline the
+   bracketing samples of each crossing are already at hand, so ``refine_edges``
+   interpolates directly).
 8. ``snap_to_standard``: nearest standard track distance within about 10 %.
 9. ``qualify_reps``: length gates, speed gate against usual pace, ≥ 2 reps.
 10. ``number_reps``: numbering, recovery since the previous rep, pace.
@@ -148,6 +150,8 @@ def find_efforts(flagged: DataFrame, merge_gap_s: int = 8) -> DataFrame:
         F.max("elapsed_s").alias("last_s"),
         F.avg("heart_rate_bpm").alias("avg_hr"),
         F.max("heart_rate_bpm").alias("max_hr"),
+        F.min_by("distance_m", "elapsed_s").alias("first_distance_m"),
+        F.max_by("distance_m", "elapsed_s").alias("last_distance_m"),
     )
 
 
@@ -193,6 +197,8 @@ def edge_levels(efforts: DataFrame, flagged: DataFrame, params: RepParams = DEFA
         F.first("last_s").alias("last_s"),
         F.first("avg_hr").alias("avg_hr"),
         F.first("max_hr").alias("max_hr"),
+        F.first("first_distance_m").alias("first_distance_m"),
+        F.first("last_distance_m").alias("last_distance_m"),
         F.coalesce(
             F.avg(F.when(t.between(first + trim, last - trim), v)), F.avg(F.when(t.between(first, last), v))
         ).alias("rep_speed"),
@@ -213,29 +219,61 @@ def refine_edges(levels: DataFrame, flagged: DataFrame, params: RepParams = DEFA
     time is interpolated from the previous sample.  End: mirrored, towards
     the next sample.  The nearest candidate wins, the earlier on a tie; with
     no crossing the edge stays on the effort's own sample.
+
+    The distance at each edge is interpolated between the two samples that
+    bracket the crossing, which are the latest sample at or before it and the
+    one after it, so no separate as-of lookup over all samples is needed.
     """
     r = params.edge_search_s
     first, last = F.col("first_s"), F.col("last_s")
     samples = flagged.select(
-        "activity_id", "elapsed_s", "speed_m_s", "prev_elapsed_s", "prev_raw_speed", "next_elapsed_s", "next_raw_speed"
+        "activity_id",
+        "elapsed_s",
+        "distance_m",
+        "speed_m_s",
+        "prev_elapsed_s",
+        "prev_distance_m",
+        "prev_raw_speed",
+        "next_elapsed_s",
+        "next_distance_m",
+        "next_raw_speed",
     )
     pairs = band_join(levels, samples, [(first - r, first + r), (last - r, last + r)], bucket_s=2 * r)
-    t, v = F.col("elapsed_s"), F.col("speed_m_s")
-    pt, pv = F.col("prev_elapsed_s"), F.col("prev_raw_speed")
-    nt, nv = F.col("next_elapsed_s"), F.col("next_raw_speed")
+    t, d, v = F.col("elapsed_s"), F.col("distance_m"), F.col("speed_m_s")
+    pt, pd, pv = F.col("prev_elapsed_s"), F.col("prev_distance_m"), F.col("prev_raw_speed")
+    nt, nd, nv = F.col("next_elapsed_s"), F.col("next_distance_m"), F.col("next_raw_speed")
     sl, el = F.col("start_level"), F.col("end_level")
     start_ok = t.between(first - r, first + r) & (pv < sl) & (v >= sl)
     end_ok = t.between(last - r, last + r) & (v >= el) & (nv < el)
     start_cross = pt + (sl - pv) / (v - pv) * (t - pt)
     end_cross = t + (v - el) / (v - nv) * (nt - t)
+    start_dist = F.when(start_cross >= t, d).otherwise(pd + (start_cross - pt) / (t - pt) * (d - pd))
+    end_dist = F.when(end_cross >= nt, nd).otherwise(d + (end_cross - t) / (nt - t) * (nd - d))
+    start_pick = F.struct(start_cross.alias("at"), start_dist.alias("d"))
+    end_pick = F.struct(end_cross.alias("at"), end_dist.alias("d"))
     start_rank = F.when(start_ok, F.struct(F.abs(t - first).alias("gap"), t.alias("t")))
     end_rank = F.when(end_ok, F.struct(F.abs(t - last).alias("gap"), t.alias("t")))
-    return pairs.groupBy("activity_id", "effort_id").agg(
+    edges = pairs.groupBy("activity_id", "effort_id").agg(
         F.first("athlete_id").alias("athlete_id"),
         F.first("avg_hr").alias("avg_hr"),
         F.first("max_hr").alias("max_hr"),
-        F.coalesce(F.min_by(F.when(start_ok, start_cross), start_rank), F.first(first).cast("double")).alias("start_s"),
-        F.coalesce(F.min_by(F.when(end_ok, end_cross), end_rank), F.first(last).cast("double")).alias("end_s"),
+        F.first(first).alias("_first"),
+        F.first(last).alias("_last"),
+        F.first("first_distance_m").alias("_first_d"),
+        F.first("last_distance_m").alias("_last_d"),
+        F.min_by(F.when(start_ok, start_pick), start_rank).alias("_start"),
+        F.min_by(F.when(end_ok, end_pick), end_rank).alias("_end"),
+    )
+    return edges.select(
+        "activity_id",
+        "effort_id",
+        "athlete_id",
+        "avg_hr",
+        "max_hr",
+        F.coalesce(F.col("_start.at"), F.col("_first").cast("double")).alias("start_s"),
+        F.coalesce(F.col("_end.at"), F.col("_last").cast("double")).alias("end_s"),
+        F.when(F.col("_start").isNotNull(), F.col("_start.d")).otherwise(F.col("_first_d")).alias("start_distance_m"),
+        F.when(F.col("_end").isNotNull(), F.col("_end.d")).otherwise(F.col("_last_d")).alias("end_distance_m"),
     )
 
 
@@ -337,19 +375,9 @@ def trailing_usual_speed(
     return med.filter(F.col("_own")).select("activity_id", *by, "run_date", "usual_speed_m_s")
 
 
-def candidate_reps(
-    edges: DataFrame, flagged: DataFrame, params: RepParams = DEFAULT_PARAMS
-) -> DataFrame:
-    """Edges with interpolated boundary distances, time and GPS distance, and length gates applied."""
-    points = edges.select(
-        "activity_id", "effort_id", F.lit("start").alias("side"), F.col("start_s").alias("at_s")
-    ).unionByName(edges.select("activity_id", "effort_id", F.lit("end").alias("side"), F.col("end_s").alias("at_s")))
-    at = interpolate_asof(points, flagged.select("activity_id", "elapsed_s", "distance_m"))
-    bounds = at.groupBy("activity_id", "effort_id").agg(
-        F.max(F.when(F.col("side") == "start", F.col("distance_m"))).alias("start_distance_m"),
-        F.max(F.when(F.col("side") == "end", F.col("distance_m"))).alias("end_distance_m"),
-    )
-    reps = edges.join(bounds, ["activity_id", "effort_id"]).select(
+def candidate_reps(edges: DataFrame, params: RepParams = DEFAULT_PARAMS) -> DataFrame:
+    """Refined edges with rep time and GPS distance, length gates applied."""
+    reps = edges.select(
         "*",
         (F.col("end_s") - F.col("start_s")).alias("rep_time_s"),
         (F.col("end_distance_m") - F.col("start_distance_m")).alias("gps_distance_m"),
@@ -447,7 +475,7 @@ def detect_reps(
     efforts = find_efforts(flagged, params.merge_gap_s)
     levels = edge_levels(efforts, flagged, params)
     edges = refine_edges(levels, flagged, params)
-    candidates = candidate_reps(edges, flagged, params)
+    candidates = candidate_reps(edges, params)
     usual = trailing_usual_speed(activities, params) if gated else None
     return number_reps(qualify_reps(candidates, usual, params, gated=gated))
 

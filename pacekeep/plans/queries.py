@@ -234,7 +234,10 @@ def rep_edges(spark: SparkSession, root: str) -> DataFrame:
     edges = intervals.refine_edges(levels, flagged)
     return levels.select(
         "activity_id", "effort_id", "first_s", "last_s", "rep_speed", "start_level", "end_level"
-    ).join(edges.select("activity_id", "effort_id", "start_s", "end_s"), ["activity_id", "effort_id"])
+    ).join(
+        edges.select("activity_id", "effort_id", "start_s", "end_s", "start_distance_m", "end_distance_m"),
+        ["activity_id", "effort_id"],
+    )
 
 
 def distance_at_time(spark: SparkSession, root: str) -> DataFrame:

@@ -45,12 +45,14 @@ def read_raw_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
-    """Write rows as a headered CSV folder; empty strings stay empty strings."""
+    """Write rows as a headered CSV folder; text is kept byte for byte (no trimming)."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

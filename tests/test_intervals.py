@@ -132,3 +132,21 @@ def test_normal_switch_hides_reps_and_workout_switch_redetects(spark):
     assert all(r["activity_id"] != 1 for r in out)
     forced = [r for r in out if r["activity_id"] == 3]
     assert forced and all(r["rep_source"] == "override" for r in forced)
+
+
+def test_edge_distances_equal_asof_interpolation(spark, data_root):
+    import os
+
+    from pacekeep.plans.inputs import Inputs
+
+    i = Inputs(spark, os.path.join(data_root, "sf0.01"))
+    flagged = intervals.flag_samples(intervals.smooth_series(i.samples))
+    edges = intervals.refine_edges(intervals.edge_levels(intervals.find_efforts(flagged), flagged), flagged)
+    points = edges.select("activity_id", "effort_id", F.col("start_s").alias("at_s"), F.col("start_distance_m").alias("mine"))
+    points = points.unionByName(
+        edges.select("activity_id", "effort_id", F.col("end_s").alias("at_s"), F.col("end_distance_m").alias("mine"))
+    )
+    looked_up = intervals.interpolate_asof(points, flagged.select("activity_id", "elapsed_s", "distance_m")).collect()
+    assert looked_up
+    for r in looked_up:
+        assert abs(r["mine"] - r["distance_m"]) <= 1e-9 * max(1.0, abs(r["distance_m"]))
