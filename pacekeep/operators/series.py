@@ -191,3 +191,47 @@ def hr_zone_weekly(samples: DataFrame, activities: DataFrame, hr_max: float = HR
         .agg(F.count(F.lit(1)).alias("runs_with_samples"), *[F.sum(z).cast("bigint").alias(z) for z in zones])
         .select("athlete_id", "week_start", "runs_with_samples", *zones)
     )
+
+
+def decoupling_trend_weekly(stream_stats: DataFrame, activities: DataFrame, min_coverage: float = 0.8) -> DataFrame:
+    """Per athlete and Monday week: mean aerobic decoupling of valid runs with enough HR.
+
+    A falling weekly decoupling means the athlete holds pace for less heart
+    rate late in runs, a sign of growing aerobic fitness.
+    """
+    runs = activities.filter(valid_run("distance_m")).select(
+        "activity_id", "athlete_id", F.trunc("run_date", "week").alias("week_start")
+    )
+    usable = stream_stats.filter(
+        (F.col("hr_coverage_pct") >= min_coverage) & F.col("aerobic_decoupling_pct").isNotNull()
+    ).select("activity_id", "aerobic_decoupling_pct", "avg_hr_time_weighted")
+    return (
+        usable.join(runs, "activity_id")
+        .groupBy("athlete_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.avg("aerobic_decoupling_pct").alias("avg_decoupling_pct"),
+            F.min("aerobic_decoupling_pct").alias("min_decoupling_pct"),
+            F.max("aerobic_decoupling_pct").alias("max_decoupling_pct"),
+            F.avg("avg_hr_time_weighted").alias("avg_hr"),
+        )
+    )
+
+
+def split_pace_by_month(km_splits: DataFrame, activities: DataFrame, full_split_m: float = 990.0) -> DataFrame:
+    """Per athlete and month: exact median and best full-kilometre split pace of valid runs."""
+    runs = activities.filter(valid_run("distance_m")).select(
+        "activity_id", "athlete_id", F.trunc("run_date", "month").alias("month_start")
+    )
+    full = km_splits.filter((F.col("distance_m") >= full_split_m) & F.col("pace_s_per_km").isNotNull())
+    return (
+        full.select("activity_id", "pace_s_per_km")
+        .join(runs, "activity_id")
+        .groupBy("athlete_id", "month_start")
+        .agg(
+            F.countDistinct("activity_id").alias("runs"),
+            F.count(F.lit(1)).alias("full_splits"),
+            F.percentile("pace_s_per_km", 0.5).alias("median_km_pace_s"),
+            F.min("pace_s_per_km").alias("fastest_km_pace_s"),
+        )
+    )

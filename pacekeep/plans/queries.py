@@ -199,6 +199,18 @@ def hr_zone_weekly(spark: SparkSession, root: str) -> DataFrame:
     return series.hr_zone_weekly(i.samples, i.activities)
 
 
+def decoupling_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly aerobic decoupling of valid runs with at least 80 % HR coverage, per athlete."""
+    i = Inputs(spark, root)
+    return series.decoupling_trend_weekly(i.stream_stats, i.activities)
+
+
+def split_pace_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly median and best full-kilometre split pace of valid runs, per athlete."""
+    i = Inputs(spark, root)
+    return series.split_pace_by_month(i.km_splits, i.activities)
+
+
 # --- interval detection ------------------------------------------------------
 
 

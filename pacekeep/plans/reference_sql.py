@@ -615,6 +615,25 @@ SELECT p.activity_id, p.at_s,
 FROM points p"""
 
 
+DECOUPLING_TREND_WEEKLY_SQL = f"""WITH {ACTIVITIES_CTE},
+metrics AS ({STREAM_METRICS_SQL})
+SELECT a.athlete_id, CAST(date_trunc('week', a.run_date) AS DATE) AS week_start, count(*) AS runs,
+       avg(m.aerobic_decoupling_pct) AS avg_decoupling_pct, min(m.aerobic_decoupling_pct) AS min_decoupling_pct,
+       max(m.aerobic_decoupling_pct) AS max_decoupling_pct, avg(m.avg_hr_time_weighted) AS avg_hr
+FROM metrics m JOIN activities a USING (activity_id)
+WHERE a.distance_m >= 200 AND m.hr_coverage_pct >= 0.8 AND m.aerobic_decoupling_pct IS NOT NULL
+GROUP BY ALL"""
+
+SPLIT_PACE_BY_MONTH_SQL = f"""WITH {ACTIVITIES_CTE},
+km AS ({_splits_select('km', '1000.0', 'km', 'km_split_rows')})
+SELECT a.athlete_id, CAST(date_trunc('month', a.run_date) AS DATE) AS month_start,
+       count(DISTINCT k.activity_id) AS runs, count(*) AS full_splits,
+       quantile_cont(k.pace_s_per_km, 0.5) AS median_km_pace_s, min(k.pace_s_per_km) AS fastest_km_pace_s
+FROM km k JOIN activities a USING (activity_id)
+WHERE a.distance_m >= 200 AND k.distance_m >= 990 AND k.pace_s_per_km IS NOT NULL
+GROUP BY ALL"""
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
     return globals()[f"{name.upper()}_SQL"]
