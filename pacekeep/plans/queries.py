@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeep.functions.cleaning import clean_numeric, is_blank, parse_pace, trim_cell
+from pacekeep.functions.cleaning import clean_numeric, is_blank, parse_pace
 from pacekeep.operators import calendar, intervals, nutrition, quality, reports, runs, series, staging
 from pacekeep.plans.inputs import Inputs
 from pacekeep.sources.io import materialize

@@ -73,7 +73,7 @@ def close(a, b, rel=1e-7):
 def diff(spark_rows, duck_rows, limit=5):
     """Human-readable differences between two sorted row lists ('' when equal)."""
     if len(spark_rows) != len(duck_rows):
-        return f"row counts differ: spark {len(spark_rows)} vs reference {len(duck_rows)}"
+        return f"row counts differ: spark {len(spark_rows)} vs reference SQL {len(duck_rows)}"
     out = []
     for a, b in zip(spark_rows, duck_rows):
         if not all(close(x, y) for x, y in zip(a, b)):
