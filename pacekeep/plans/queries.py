@@ -409,17 +409,17 @@ def declared_checks(i: Inputs) -> list[quality.Check]:
     profile = series.route_profile(samples, acts)
     C = quality.Check
     checks = [
-        C("not_null_activities_activity_id", "error", quality.check_not_null(acts, "activity_id")),
-        C("not_null_activities_run_date", "error", quality.check_not_null(acts, "run_date")),
-        C("not_null_activities_distance_m", "error", quality.check_not_null(acts, "distance_m")),
-        C("not_null_km_splits_activity_id", "error", quality.check_not_null(km, "activity_id")),
-        C("not_null_km_splits_split_number", "error", quality.check_not_null(km, "split_number")),
-        C("not_null_samples_activity_id", "error", quality.check_not_null(samples, "activity_id")),
-        C("not_null_samples_elapsed_s", "error", quality.check_not_null(samples, "elapsed_s")),
-        C("not_null_intake_days_log_date", "error", quality.check_not_null(days, "log_date")),
-        C("not_null_intake_days_day_type", "error", quality.check_not_null(days, "day_type")),
-        C("not_null_intake_days_calories", "error", quality.check_not_null(days, "calories")),
-        C("not_null_goals_valid_from", "error", quality.check_not_null(goals, "valid_from")),
+        quality.row_check("not_null_activities_activity_id", "error", acts, quality.not_null_condition("activity_id")),
+        quality.row_check("not_null_activities_run_date", "error", acts, quality.not_null_condition("run_date")),
+        quality.row_check("not_null_activities_distance_m", "error", acts, quality.not_null_condition("distance_m")),
+        quality.row_check("not_null_km_splits_activity_id", "error", km, quality.not_null_condition("activity_id")),
+        quality.row_check("not_null_km_splits_split_number", "error", km, quality.not_null_condition("split_number")),
+        quality.row_check("not_null_samples_activity_id", "error", samples, quality.not_null_condition("activity_id")),
+        quality.row_check("not_null_samples_elapsed_s", "error", samples, quality.not_null_condition("elapsed_s")),
+        quality.row_check("not_null_intake_days_log_date", "error", days, quality.not_null_condition("log_date")),
+        quality.row_check("not_null_intake_days_day_type", "error", days, quality.not_null_condition("day_type")),
+        quality.row_check("not_null_intake_days_calories", "error", days, quality.not_null_condition("calories")),
+        quality.row_check("not_null_goals_valid_from", "error", goals, quality.not_null_condition("valid_from")),
         C("unique_activities_activity_id", "error", quality.check_unique(acts, ["activity_id"])),
         C("unique_km_splits_activity_split", "error", quality.check_unique(km, ["activity_id", "split_number"])),
         C("unique_samples_activity_second", "error", quality.check_unique(i.sample_rows, ["activity_id", "time"])),
@@ -435,15 +435,15 @@ def declared_checks(i: Inputs) -> list[quality.Check]:
         C("relationships_mile_splits_activities", "error", quality.check_relationships(i.mile_splits, "activity_id", acts, "activity_id")),
         C("relationships_samples_activities", "error", quality.check_relationships(samples, "activity_id", acts, "activity_id")),
         C("relationships_reps_runs", "error", quality.check_relationships(rep_facts, "activity_id", i.runs, "activity_id")),
-        C("range_activity_distance", "error", quality.check_range(acts, "distance_m", 0, 50000)),
-        C("range_km_split_pace", "error", quality.check_range(km, "pace_s_per_km", 120, 1200, F.col("distance_m") >= 500)),
-        C("range_sample_heart_rate", "error", quality.check_range(samples, "heart_rate_bpm", 40, 220)),
-        C("range_hr_coverage", "error", quality.check_range(i.stream_stats, "hr_coverage_pct", 0, 1)),
-        C("range_rep_time", "error", quality.check_range(rep_facts, "rep_time_s", 30, 3600)),
-        C("range_acute_chronic_ratio", "error", quality.check_range(load, "acute_chronic_ratio", 0, 4)),
-        C("range_protein_hit_rate", "error", quality.check_range(weekly, "protein_goal_hit_rate", 0, 1)),
-        C("range_route_pace", "error", quality.check_range(profile, "pace_s_per_km", 0, 86400)),
-        C("range_rep_pace", "error", quality.check_range(rep_facts, "pace_s_per_km", 120, 600)),
+        quality.row_check("range_activity_distance", "error", acts, quality.range_condition("distance_m", 0, 50000)),
+        quality.row_check("range_km_split_pace", "error", km, quality.range_condition("pace_s_per_km", 120, 1200, F.col("distance_m") >= 500)),
+        quality.row_check("range_sample_heart_rate", "error", samples, quality.range_condition("heart_rate_bpm", 40, 220)),
+        quality.row_check("range_hr_coverage", "error", i.stream_stats, quality.range_condition("hr_coverage_pct", 0, 1)),
+        quality.row_check("range_rep_time", "error", rep_facts, quality.range_condition("rep_time_s", 30, 3600)),
+        quality.row_check("range_acute_chronic_ratio", "error", load, quality.range_condition("acute_chronic_ratio", 0, 4)),
+        quality.row_check("range_protein_hit_rate", "error", weekly, quality.range_condition("protein_goal_hit_rate", 0, 1)),
+        quality.row_check("range_route_pace", "error", profile, quality.range_condition("pace_s_per_km", 0, 86400)),
+        quality.row_check("range_rep_pace", "error", rep_facts, quality.range_condition("pace_s_per_km", 120, 600)),
         C("no_overlapping_goal_windows", "error", quality.check_no_overlap(goals, ("athlete_id", "day_type"))),
         C("splits_sum_to_activity_distance", "error", quality.check_splits_reconcile(acts, km)),
         C(
