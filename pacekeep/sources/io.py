@@ -37,8 +37,15 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a headered CSV export with every column as text (no inference)."""
-    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+    """Read a headered CSV export with every column as text (no inference, no trimming)."""
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -76,3 +76,17 @@ def test_a_batch_id_is_applied_once(spark, scratch_dir):
     assert history.upsert_batch(table, laps, "b1") is True
     assert history.upsert_batch(table, laps, "b1") is False
     assert table.head()[0] == 1
+
+
+def test_raw_csv_round_trip_keeps_text(spark, scratch_dir):
+    from pacekeep.sources.io import read_raw_csv, write_raw_csv
+
+    # Made-up sheet cells: padding, a quote, a comma, an empty cell and a junk number.
+    rows = [("1", " 2026-05-01 ", 'say "hi"', "1,618", ""), ("2", "#REF!", "x", "", "  ")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
+    path = os.path.join(scratch_dir, "csv")
+    write_raw_csv(df, path)
+    back = read_raw_csv(spark, path, schema=df.schema)
+    back = back.fillna("")
+    assert sorted(back.collect()) == sorted(df.collect())
+    assert all(f.dataType.simpleString() == "string" for f in read_raw_csv(spark, path).schema.fields)
