@@ -90,3 +90,30 @@ def test_raw_csv_round_trip_keeps_text(spark, scratch_dir):
     back = back.fillna("")
     assert sorted(back.collect()) == sorted(df.collect())
     assert all(f.dataType.simpleString() == "string" for f in read_raw_csv(spark, path).schema.fields)
+
+
+def test_run_detail_arrays_are_ordered(spark):
+    splits = spark.createDataFrame(
+        [(1, "km", 2, 1000.0, 300.0, 300, 150.0, 1.0, 1.0, False), (1, "km", 1, 1000.0, 290.0, 290, 148.0, 1.0, 1.0, False),
+         (1, "mi", 1, 1609.0, 470.0, 470, 149.0, 1.0, 1.0, False), (1, "km", 3, 400.0, 130.0, 325, 151.0, 0.0, 0.0, True)],
+        "activity_id bigint, split_unit string, split_number int, distance_m double, elapsed_time_s double, "
+        "grade_adj_pace_s_per_unit int, avg_hr double, elev_gain_m double, elev_loss_m double, is_partial_split boolean",
+    )
+    reps = spark.createDataFrame(
+        [(1, 2, 800.0, 160.0, 0.5, 150.0, 90.0, 180.0, False, 810.0, 800, 500.0, 1500.4),
+         (1, 1, 800.0, 159.0, -0.5, 149.0, None, None, True, 805.0, 800, 300.0, 900.6)],
+        "activity_id bigint, rep_number int, rep_distance_m double, rep_time_s double, rep_time_vs_avg_s double, "
+        "avg_hr double, recovery_time_s double, recovery_distance_m double, is_fastest_rep boolean, gps_distance_m double, "
+        "nominal_distance_m int, start_elapsed_s double, start_distance_m double",
+    )
+    profile = spark.createDataFrame(
+        [(1, 3, 399.0, 300.0, 10.04, 150.0), (1, 0, 99.5, 310.0, 10.0, 140.0), (1, 1, 199.9, 305.55, 10.1, 145.5)],
+        "activity_id bigint, segment_index int, distance_m double, pace_s_per_km double, altitude_m double, avg_hr double",
+    )
+    row = reports.nest_run_details(splits, reps, profile).first()
+    assert [s["split_number"] for s in row["km_splits"]] == [1, 2, 3]
+    assert [s["split_number"] for s in row["mile_splits"]] == [1]
+    assert [r["rep_number"] for r in row["reps"]] == [1, 2]
+    assert row["reps"][0]["gps_distance_m"] == 805.0 and row["reps"][0]["start_distance_m"] == 901.0
+    assert [p["segment_index"] for p in row["profile"]] == [0, 1, 3]
+    assert row["profile"][1]["pace_s_per_km"] == 305.6 and row["profile"][1]["avg_hr"] == 146.0
