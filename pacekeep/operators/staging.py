@@ -48,6 +48,16 @@ ACTIVITY_COLUMNS = (
 MANUAL_ENTRY_NAME = "Manual entry"
 
 
+def clean_numeric_columns(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """Replace each named text column by its lenient numeric value (double, junk → null)."""
+    return df.withColumns({c: clean_numeric(c) for c in cols})
+
+
+def parse_pace_columns(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """Replace each named ``min.ss`` pace text column by whole seconds (int, unreadable → null)."""
+    return df.withColumns({c: parse_pace(c) for c in cols})
+
+
 def activity_version_key(laps: DataFrame) -> Column:
     """Ordering key of lap rows: the greatest key is the row that represents the activity.
 

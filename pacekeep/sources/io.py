@@ -72,6 +72,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Full-refresh write of several tables as ``root/<name>``; returns name → path."""
+    paths = {}
+    for name, df in tables.items():
+        path = os.path.join(root, name)
+        write_table(df, path)
+        paths[name] = path
+    return paths
+
+
 def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder under the cluster's shared checkpoint directory.
 

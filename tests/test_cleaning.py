@@ -88,3 +88,11 @@ def test_lap_number(spark, text, expected):
 def test_round_half_away_scales_before_rounding(spark, value, digits, expected):
     got = _one(spark, lambda c: round_half_away(c, digits), value, "v double")
     assert got == pytest.approx(expected, abs=1e-12)
+
+
+def test_column_helpers_clean_several_columns(spark):
+    from pacekeep.operators.staging import clean_numeric_columns, parse_pace_columns
+
+    df = spark.createDataFrame([(" 12 ", "#REF!", "8.4", "8:40")], "a string, b string, p string, q string")
+    row = parse_pace_columns(clean_numeric_columns(df, ["a", "b"]), ["p", "q"]).first()
+    assert (row["a"], row["b"], row["p"], row["q"]) == (12.0, None, 520, None)
