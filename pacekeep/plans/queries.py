@@ -25,10 +25,12 @@ def stage_activities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_km_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Typed kilometre splits with pace recomputed from time and distance."""
     return Inputs(spark, root).km_splits
 
 
 def stage_mile_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Typed mile splits with pace recomputed from time and distance."""
     return Inputs(spark, root).mile_splits
 
 
@@ -38,10 +40,12 @@ def stage_sensor_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_intake_days(spark: SparkSession, root: str) -> DataFrame:
+    """Real logged days of the nutrition sheet with typed macros."""
     return Inputs(spark, root).days
 
 
 def goal_history(spark: SparkSession, root: str) -> DataFrame:
+    """The wide targets sheet as a type-2 history, windows read from the headers."""
     return Inputs(spark, root).goals
 
 
@@ -94,15 +98,18 @@ def sheet_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Dense per-athlete calendar over run and log dates with week, month, day name and sync coverage."""
     i = Inputs(spark, root)
     return calendar.date_spine(i.activities, i.days)
 
 
 def daily_run_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled count and rounded km of valid runs per athlete and covered day."""
     return calendar.daily_volume(Inputs(spark, root).activities)
 
 
 def training_load_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Acute 7-day and chronic 28-day running load and their ratio per athlete and covered day."""
     return calendar.training_load(calendar.daily_volume(Inputs(spark, root).activities))
 
 
@@ -112,12 +119,14 @@ def volume_ramp_entry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per athlete and Monday week: running volume, long run and pace beside nutrition adherence."""
     i = Inputs(spark, root)
     spine = calendar.date_spine(i.activities, i.days)
     return calendar.weekly_summary(spine, i.activities, i.nutrition)
 
 
 def weekly_volume_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly valid-run volume per athlete for Sunday and Monday weeks, in km and miles."""
     acts = Inputs(spark, root).activities
     parts = [calendar.weekly_volume(acts, rule, unit) for rule in ("sun", "mon") for unit in ("km", "mi")]
     return reduce(DataFrame.unionByName, parts)
@@ -127,11 +136,13 @@ def weekly_volume_by_unit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_with_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged day with the targets in force for its athlete and day type on that date."""
     i = Inputs(spark, root)
     return nutrition.daily_with_goals(i.days, i.goals)
 
 
 def goal_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged day: deltas to the targets in force, hit flags and energy from macros."""
     i = Inputs(spark, root)
     return nutrition.goal_adherence(nutrition.daily_with_goals(i.days, i.goals)).select(
         "athlete_id",
@@ -146,6 +157,7 @@ def goal_adherence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intake_rolling_3d(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing three-calendar-day mean calories and protein per athlete and logged date."""
     return nutrition.intake_rolling_3d(Inputs(spark, root).days)
 
 
@@ -177,24 +189,29 @@ def daily_nutrition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each unique sample weighted by the gap to the next sample of its activity."""
     s = Inputs(spark, root).samples
     return series.sample_weights(s).select("activity_id", "elapsed_s", "sample_s")
 
 
 def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity: time-weighted duration, moving time, HR coverage and mean, zone seconds, decoupling."""
     return Inputs(spark, root).stream_stats
 
 
 def split_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Pacing profile per activity from its full kilometre splits."""
     return Inputs(spark, root).split_stats
 
 
 def route_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Valid runs compressed into 100 m route segments with pace, altitude and heart rate."""
     i = Inputs(spark, root)
     return series.route_profile(i.samples, i.activities)
 
 
 def hr_zone_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds per heart-rate zone per athlete and Monday week over valid runs."""
     i = Inputs(spark, root)
     return series.hr_zone_weekly(i.samples, i.activities)
 
@@ -215,19 +232,23 @@ def split_pace_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def smoothed_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Centred ±6 s mean speed of each sample, the first stage of interval detection."""
     s = intervals.smooth_series(Inputs(spark, root).samples)
     return s.select("activity_id", "elapsed_s", "smoothed_speed_m_s")
 
 
 def usual_speed_60d(spark: SparkSession, root: str) -> DataFrame:
+    """Each activity's usual speed: median of the athlete's eligible runs in the trailing 60 days."""
     return intervals.trailing_usual_speed(Inputs(spark, root).activities)
 
 
 def speed_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity easy, fast and threshold speeds and whether it could hold intervals."""
     return intervals.speed_thresholds(intervals.smooth_series(Inputs(spark, root).samples))
 
 
 def fast_efforts(spark: SparkSession, root: str) -> DataFrame:
+    """Islands of fast samples in candidate interval runs, short gaps merged."""
     flagged = intervals.flag_samples(intervals.smooth_series(Inputs(spark, root).samples))
     return intervals.find_efforts(flagged).select(
         "activity_id",
@@ -276,10 +297,12 @@ def snap_standard_distance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_workout_reps(spark: SparkSession, root: str) -> DataFrame:
+    """Interval reps of every run, detected from the speed stream alone."""
     return Inputs(spark, root).reps
 
 
 def apply_rep_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Detected reps after each athlete's latest Workout/Normal switch per run."""
     i = Inputs(spark, root)
     return intervals.apply_run_overrides(
         i.reps, i.samples, i.activities, i.override_rows, i.params, materialize=materialize
@@ -290,24 +313,29 @@ def apply_rep_overrides(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workout_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per workout run, rep count and a label such as '4 x 400 m + 2 x 800 m'."""
     return runs.workout_labels(Inputs(spark, root).reps)
 
 
 def run_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The per-run mart: distance, pace, HR, zones, decoupling, split profile, workout label, validity."""
     return Inputs(spark, root).share("samples").runs
 
 
 def run_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Kilometre and mile splits of valid runs in one table with a partial-split flag."""
     i = Inputs(spark, root)
     return runs.run_splits(i.km_splits, i.mile_splits, i.activities)
 
 
 def workout_rep_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Reps of valid runs with run date, gap to the mean of same-distance reps and fastest flag."""
     i = Inputs(spark, root).share("samples")
     return runs.workout_rep_facts(i.reps, i.runs)
 
 
 def best_rep_by_distance_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fastest snapped rep per athlete, standard distance and month, to follow interval progression."""
     return runs.best_rep_by_distance_month(workout_rep_facts(spark, root))
 
 
@@ -315,6 +343,7 @@ def best_rep_by_distance_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the columns the staged models require."""
     i = Inputs(spark, root)
     return quality.null_counts(
         [
@@ -329,6 +358,7 @@ def null_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that occur more than once in the staged tables, with their counts."""
     i = Inputs(spark, root)
     km = i.km_rows.select("activity_id", staging.lap_number("km").try_cast("int").alias("km"))
     return quality.duplicate_keys(
@@ -342,6 +372,7 @@ def duplicate_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unaccepted_day_types(spark: SparkSession, root: str) -> DataFrame:
+    """Day types outside the accepted four, per source, with counts."""
     i = Inputs(spark, root)
     parts = [
         quality.check_accepted_values(i.days, "day_type", quality.ACCEPTED_DAY_TYPES).select(
@@ -355,6 +386,7 @@ def unaccepted_day_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_split_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Split and sample rows whose activity is missing from the lap export."""
     i = Inputs(spark, root)
     parents = i.activity_ids()
     parts = []
@@ -369,11 +401,13 @@ def orphan_split_activities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heart_rate_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor samples whose heart rate lies outside 40–220 bpm."""
     s = staging.stage_samples(Inputs(spark, root).sample_rows)
     return quality.check_range(s, "heart_rate_bpm", 40, 220).select("activity_id", "elapsed_s", "heart_rate_bpm")
 
 
 def split_pace_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    """Kilometre splits of at least 500 m with pace outside 120–1200 s/km."""
     km = Inputs(spark, root).km_splits
     return quality.check_range(km, "pace_s_per_km", 120, 1200, where=F.col("distance_m") >= 500).select(
         "activity_id", "split_number", "distance_m", "pace_s_per_km"
@@ -381,19 +415,23 @@ def split_pace_out_of_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlapping_goal_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of target windows of one athlete and day type that overlap."""
     return quality.check_no_overlap(Inputs(spark, root).goals, ("athlete_id", "day_type"))
 
 
 def split_distance_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Activities whose km splits miss the session distance by more than 2 %."""
     i = Inputs(spark, root)
     return quality.check_splits_reconcile(i.activities, i.km_splits)
 
 
 def macro_calorie_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Logged days whose calories are more than 15 % away from 4/4/9 macro energy."""
     return quality.check_macro_calories(Inputs(spark, root).days)
 
 
 def sync_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes whose nutrition log runs more than 7 days past their latest synced run."""
     i = Inputs(spark, root)
     return quality.check_freshness(i.activities, i.days)
 
@@ -463,6 +501,7 @@ def declared_checks(i: Inputs) -> list[quality.Check]:
 
 
 def data_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Status, failure count and warning message of every declared data check, with totals."""
     i = Inputs(spark, root).share("activities", "samples", "days", "goals", "km_splits")
     i.share("runs")
     return quality.data_health(declared_checks(i))
@@ -478,19 +517,23 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per athlete: first and last date, latest run and latest log."""
     i = Inputs(spark, root)
     return reports.report_bounds(i.activities, i.days)
 
 
 def load_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Daily load feed with chronic load per week where the acute:chronic ratio exists."""
     return reports.load_feed(training_load_daily(spark, root))
 
 
 def recent_window_filter(spark: SparkSession, root: str, last_days: int = 30) -> DataFrame:
+    """Each athlete's last ``last_days`` days of daily load, anchored at its latest covered day."""
     return reports.filter_date_range(training_load_daily(spark, root), "date_day", last_days=last_days)
 
 
 def delta_encoded_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Recent runs' samples as integer delta arrays of time, distance and speed."""
     i = Inputs(spark, root)
     return reports.delta_encode_streams(i.samples, i.activities)
 
