@@ -109,24 +109,28 @@ def flag_samples(smoothed: DataFrame, params: RepParams = DEFAULT_PARAMS, gated:
     """
     part = Window.partitionBy("activity_id")
     moving = F.when(F.col("smoothed_speed_m_s") > params.moving_speed_m_s, F.col("smoothed_speed_m_s"))
-    w = _w()
-    s = smoothed.select(
+    with_levels = smoothed.select(
         "*",
         F.percentile(moving, params.easy_quantile).over(part).alias("easy_speed"),
         F.percentile(moving, params.fast_quantile).over(part).alias("fast_speed"),
-        F.lag("elapsed_s").over(w).alias("prev_elapsed_s"),
-        F.lag("distance_m").over(w).alias("prev_distance_m"),
-        F.lag("speed_m_s").over(w).alias("prev_raw_speed"),
-        F.lead("elapsed_s").over(w).alias("next_elapsed_s"),
-        F.lead("distance_m").over(w).alias("next_distance_m"),
-        F.lead("speed_m_s").over(w).alias("next_raw_speed"),
     )
     keep = F.col("easy_speed").isNotNull()
     if gated:
         keep = keep & (F.col("fast_speed") >= F.lit(params.min_fast_to_easy_ratio) * F.col("easy_speed"))
+    # Whole runs are kept or dropped, so neighbours are taken after the filter on fewer rows.
+    w = _w()
     threshold = (F.col("easy_speed") + F.col("fast_speed")) / 2
     return (
-        s.filter(keep)
+        with_levels.filter(keep)
+        .select(
+            "*",
+            F.lag("elapsed_s").over(w).alias("prev_elapsed_s"),
+            F.lag("distance_m").over(w).alias("prev_distance_m"),
+            F.lag("speed_m_s").over(w).alias("prev_raw_speed"),
+            F.lead("elapsed_s").over(w).alias("next_elapsed_s"),
+            F.lead("distance_m").over(w).alias("next_distance_m"),
+            F.lead("speed_m_s").over(w).alias("next_raw_speed"),
+        )
         .withColumn("threshold_speed", threshold)
         .withColumn("is_fast", F.col("smoothed_speed_m_s") >= F.col("threshold_speed"))
     )
