@@ -1,12 +1,12 @@
 """Learning the athletes' Workout/Normal switch to score every GPS run.
 
-Features per activity come from Spark jobs over the samples and laps
-(fast-to-easy speed ratio, fast efforts, detected reps, speed spread, lap
-structure).  The model calibrates the detector's evidence against the
+Features per activity come from Spark jobs over the samples (fast-to-easy
+speed ratio and the reps the detector kept).  The model calibrates the detector's evidence against the
 labels: per evidence bin, the share of runs athletes marked as workouts.
 Cross-validation folds are whole athletes, so no label of an athlete is seen
-when that athlete's runs are scored.  (A logistic regression over all
-features was tried and did worse out of fold: the labels are few and noisy.)
+when that athlete's runs are scored.  (A logistic regression over these and
+speed-spread, effort-count and lap-structure features did worse out of fold:
+the labels are few and noisy.)
 """
 
 from __future__ import annotations
@@ -14,62 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeep.functions.cleaning import clean_numeric, lap_number
 from pacekeep.operators import intervals
 from pacekeep.operators.intervals import latest_overrides
 
-FEATURES = (
-    "fast_to_easy",
-    "efforts",
-    "reps",
-    "has_reps",
-    "speed_cv",
-    "laps",
-    "lap_distance_cv",
-)
+FEATURES = ("fast_to_easy", "reps", "has_reps")
 
 
-def run_features(samples: DataFrame, activities: DataFrame, laps: DataFrame, reps: DataFrame) -> DataFrame:
-    """One feature row per non-manual activity that has samples."""
-    smoothed = intervals.smooth_series(samples)
-    thresholds = intervals.speed_thresholds(smoothed)
-    flagged = intervals.flag_samples(smoothed, gated=False)
-    efforts = intervals.find_efforts(flagged).groupBy("activity_id").agg(F.count(F.lit(1)).alias("efforts"))
-    spread = samples.groupBy("activity_id").agg(
-        F.try_divide(F.stddev_samp("speed_m_s"), F.avg("speed_m_s")).alias("speed_cv")
+def run_features(samples: DataFrame, activities: DataFrame, reps: DataFrame) -> DataFrame:
+    """One feature row per non-manual activity that has samples.
+
+    ``fast_to_easy`` is the ratio of fast (P90) to easy (P25) smoothed speed;
+    ``reps`` the number of reps the detector kept.
+    """
+    thresholds = intervals.speed_thresholds(intervals.smooth_series(samples)).select(
+        "activity_id", F.try_divide(F.col("fast_speed"), F.col("easy_speed")).alias("fast_to_easy")
     )
+    with_samples = samples.select("activity_id").distinct()
     rep_counts = reps.groupBy("activity_id").agg(F.count(F.lit(1)).alias("reps"))
-    latest = laps.groupBy("activity_id").agg(F.max("synced_at").alias("_latest"))
-    lap_stats = (
-        laps.join(latest, "activity_id")
-        .filter(F.col("synced_at") == F.col("_latest"))
-        .dropDuplicates(["activity_id", "lap"])
-        .groupBy("activity_id")
-        .agg(
-            F.countDistinct(lap_number("lap")).alias("laps"),
-            F.try_divide(F.stddev_samp(clean_numeric("distance_m")), F.avg(clean_numeric("distance_m"))).alias(
-                "lap_distance_cv"
-            ),
-        )
-    )
     gps_runs = activities.filter(~F.col("is_manual_entry")).select("activity_id", "athlete_id")
-    base = gps_runs.join(spread, "activity_id")
     out = (
-        base.join(thresholds.select("activity_id", F.try_divide(F.col("fast_speed"), F.col("easy_speed")).alias("fast_to_easy")), "activity_id", "left")
-        .join(efforts, "activity_id", "left")
+        gps_runs.join(with_samples, "activity_id", "left_semi")
+        .join(thresholds, "activity_id", "left")
         .join(rep_counts, "activity_id", "left")
-        .join(lap_stats, "activity_id", "left")
     )
     return out.select(
         "activity_id",
         "athlete_id",
         F.coalesce("fast_to_easy", F.lit(1.0)).alias("fast_to_easy"),
-        F.coalesce("efforts", F.lit(0)).cast("double").alias("efforts"),
         F.coalesce("reps", F.lit(0)).cast("double").alias("reps"),
         (F.coalesce("reps", F.lit(0)) > 0).cast("double").alias("has_reps"),
-        F.coalesce("speed_cv", F.lit(0.0)).alias("speed_cv"),
-        F.coalesce("laps", F.lit(1)).cast("double").alias("laps"),
-        F.coalesce("lap_distance_cv", F.lit(0.0)).alias("lap_distance_cv"),
     )
 
 
