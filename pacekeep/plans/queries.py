@@ -122,7 +122,7 @@ def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per athlete and Monday week: running volume, long run and pace beside nutrition adherence."""
     i = Inputs(spark, root)
     spine = calendar.date_spine(i.activities, i.days)
-    return calendar.weekly_summary(spine, i.activities, i.nutrition)
+    return calendar.weekly_summary(spine, i.activities, i.nutrition).orderBy("athlete_id", "week_start")
 
 
 def weekly_volume_by_unit(spark: SparkSession, root: str) -> DataFrame:
