@@ -120,3 +120,36 @@ def test_rolling_average_ignores_unlogged_days(spark):
     assert got[dt.date(2026, 6, 1)] == (2000.0, 100.0)
     assert got[dt.date(2026, 6, 3)] == (2000.0, 150.0)
     assert got[dt.date(2026, 6, 5)] == (2000.0, 125.0)
+
+
+def test_point_in_time_join_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    types = ["Rest", "Run Only", "Rest ", None]
+    goals = []
+    for athlete in (1, 2):
+        for day_type in types[:3]:
+            start = dt.date(2026, 1, 1) + dt.timedelta(days=rnd.randint(0, 20))
+            for _ in range(rnd.randint(1, 3)):
+                end = start + dt.timedelta(days=rnd.randint(1, 40)) if rnd.random() < 0.8 else None
+                gid = f"{athlete}|{day_type}|{start.isoformat()}"
+                goals.append((gid, athlete, day_type, start, end, float(rnd.randint(1500, 2500)), None, None, None))
+                if end is None:
+                    break
+                start = end - dt.timedelta(days=rnd.choice([0, 0, 2]))  # touching or overlapping windows
+    days = [
+        (rnd.choice([1, 2, 3]), dt.date(2026, 1, 1) + dt.timedelta(days=rnd.randint(-5, 120)), rnd.choice(types),
+         None, None, None, 1800.0, None)
+        for _ in range(300)
+    ]
+    got = nutrition.daily_with_goals(spark.createDataFrame(days, DAY), spark.createDataFrame(goals, GOAL)).collect()
+    want = []
+    for d in days:
+        matches = [
+            g for g in goals
+            if g[1] == d[0] and d[2] is not None and g[2] == d[2] and g[3] <= d[1] and (g[4] is None or d[1] < g[4])
+        ]
+        want += [(d[0], d[1], d[2], g[0]) for g in matches] or [(d[0], d[1], d[2], None)]
+    key = lambda r: (r[0], r[1], str(r[2]), str(r[3]))
+    assert sorted(((r["athlete_id"], r["log_date"], r["day_type"], r["goal_id"]) for r in got), key=key) == sorted(want, key=key)

@@ -96,3 +96,41 @@ def test_column_helpers_clean_several_columns(spark):
     df = spark.createDataFrame([(" 12 ", "#REF!", "8.4", "8:40")], "a string, b string, p string, q string")
     row = parse_pace_columns(clean_numeric_columns(df, ["a", "b"]), ["p", "q"]).first()
     assert (row["a"], row["b"], row["p"], row["q"]) == (12.0, None, 520, None)
+
+
+def _python_number(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t")
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return None
+
+
+def _python_pace(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t")
+    if not re.fullmatch(r"[0-9]+(\.[0-9]{1,2})?", t):
+        return None
+    minutes, _, frac = t.partition(".")
+    value = int(minutes) * 60 + int((frac + "00")[:2])
+    return value if value < 2**31 else None
+
+
+def test_cleaners_agree_with_a_plain_reading_on_random_text(spark):
+    import random
+
+    rnd = random.Random(7)
+    alphabet = list("0123456789") * 3 + list(".eE+- \t,:#") + ["NaN", "REF!", "x"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 7))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = df.select("v", clean_numeric("v").alias("n"), parse_pace("v").alias("p")).collect()
+    for row in got:
+        want_n = _python_number(row["v"])
+        assert (row["n"] is None and want_n is None) or row["n"] == want_n, row
+        assert row["p"] == _python_pace(row["v"]), row
