@@ -391,12 +391,8 @@ def orphan_split_activities(spark: SparkSession, root: str) -> DataFrame:
     parents = i.activity_ids()
     parts = []
     for source, df in (("km_splits", i.km_rows), ("mile_splits", i.mile_rows), ("samples", i.sample_rows)):
-        orphans = quality.check_relationships(df.select("activity_id"), "activity_id", parents, "activity_id")
-        parts.append(
-            orphans.groupBy("activity_id").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(source).alias("source"), "activity_id", "rows"
-            )
-        )
+        orphans = quality.count_orphans(df.select("activity_id"), "activity_id", parents, "activity_id")
+        parts.append(orphans.select(F.lit(source).alias("source"), "activity_id", "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -469,10 +465,10 @@ def declared_checks(i: Inputs) -> list[quality.Check]:
         C("unique_reps_activity_rep", "error", quality.check_unique(rep_facts, ["activity_id", "rep_number"])),
         C("accepted_values_intake_day_type", "error", quality.check_accepted_values(days, "day_type", quality.ACCEPTED_DAY_TYPES)),
         C("accepted_values_goals_day_type", "error", quality.check_accepted_values(goals, "day_type", quality.ACCEPTED_DAY_TYPES)),
-        C("relationships_km_splits_activities", "error", quality.check_relationships(km, "activity_id", acts, "activity_id")),
-        C("relationships_mile_splits_activities", "error", quality.check_relationships(i.mile_splits, "activity_id", acts, "activity_id")),
-        C("relationships_samples_activities", "error", quality.check_relationships(samples, "activity_id", acts, "activity_id")),
-        C("relationships_reps_runs", "error", quality.check_relationships(rep_facts, "activity_id", i.runs, "activity_id")),
+        C("relationships_km_splits_activities", "error", quality.count_orphans(km, "activity_id", acts, "activity_id"), weight="rows"),
+        C("relationships_mile_splits_activities", "error", quality.count_orphans(i.mile_splits, "activity_id", acts, "activity_id"), weight="rows"),
+        C("relationships_samples_activities", "error", quality.count_orphans(samples, "activity_id", acts, "activity_id"), weight="rows"),
+        C("relationships_reps_runs", "error", quality.count_orphans(rep_facts, "activity_id", i.runs, "activity_id"), weight="rows"),
         quality.row_check("range_activity_distance", "error", acts, quality.range_condition("distance_m", 0, 50000)),
         quality.row_check("range_km_split_pace", "error", km, quality.range_condition("pace_s_per_km", 120, 1200, F.col("distance_m") >= 500)),
         quality.row_check("range_sample_heart_rate", "error", samples, quality.range_condition("heart_rate_bpm", 40, 220)),
