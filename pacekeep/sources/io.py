@@ -51,6 +51,11 @@ def read_raw_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
+def read_export_csv(spark: SparkSession, folder: str, source: str, table: str) -> DataFrame:
+    """Read the headered export ``{folder}/{source}_{table}.csv`` with every column as text."""
+    return read_raw_csv(spark, os.path.join(folder, f"{source}_{table}.csv"))
+
+
 def write_raw_csv(df: DataFrame, path: str) -> None:
     """Write rows as a headered CSV folder; text is kept byte for byte (no trimming)."""
     (

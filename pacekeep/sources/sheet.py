@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pacekeep.functions.cleaning import is_blank
 
@@ -14,15 +15,35 @@ def sheet_columns(df: DataFrame, keys: tuple[str, ...] = ("athlete_id",)) -> lis
     return [c for c in df.columns if c not in keys]
 
 
+def cell_text(c: Column, dtype: T.DataType) -> Column:
+    """A typed sheet cell as the text a person would have typed.
+
+    Midnight timestamps become ISO dates, other timestamps ISO date-times, whole
+    floating-point numbers integer text; text stays byte for byte.
+    """
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        midnight = F.date_format(c, "HH:mm:ss.SSSSSS") == F.lit("00:00:00.000000")
+        return F.when(midnight, F.date_format(c, "yyyy-MM-dd")).otherwise(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"))
+    if isinstance(dtype, T.DateType):
+        return F.date_format(c, "yyyy-MM-dd")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
+        return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def normalize_sheet(df: DataFrame, keys: tuple[str, ...] = ("athlete_id",)) -> DataFrame:
     """Plain-text sheet rows: null cells become ``''``, other text is kept byte for byte.
 
     Rows whose sheet cells are all null or blank after trimming are dropped;
-    key columns pass through unchanged and column order is kept.
+    key columns pass through unchanged and column order is kept.  Typed
+    cells (dates, timestamps, numbers) are turned into text with ``cell_text``.
     """
     cells = sheet_columns(df, keys)
-    has_content = reduce(lambda a, b: a | b, [~is_blank(c) for c in cells])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = {c: cell_text(F.col(f"`{c}`"), types[c]) for c in cells}
+    has_content = reduce(lambda a, b: a | b, [~is_blank(texts[c]) for c in cells])
     return df.filter(has_content).select(
-        *[F.col(c) for c in df.columns if c in keys],
-        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in cells],
-    ).select(*df.columns)
+        *[F.col(f"`{c}`") for c in df.columns if c in keys],
+        *[F.coalesce(texts[c], F.lit("")).alias(c) for c in cells],
+    ).select(*[F.col(f"`{c}`") for c in df.columns])

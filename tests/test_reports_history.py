@@ -117,3 +117,13 @@ def test_run_detail_arrays_are_ordered(spark):
     assert row["reps"][0]["gps_distance_m"] == 805.0 and row["reps"][0]["start_distance_m"] == 901.0
     assert [p["segment_index"] for p in row["profile"]] == [0, 1, 3]
     assert row["profile"][1]["pace_s_per_km"] == 305.6 and row["profile"][1]["avg_hr"] == 146.0
+
+
+def test_read_export_csv_reads_named_export(spark, scratch_dir):
+    from pacekeep.sources.io import read_export_csv
+
+    path = os.path.join(scratch_dir, "strava_laps.csv")
+    with open(path, "w") as f:
+        f.write("activity_id,lap,distance_m\n30000000089,1, 1000.5\n")
+    row = read_export_csv(spark, scratch_dir, "strava", "laps").first()
+    assert (row["activity_id"], row["lap"], row["distance_m"]) == ("30000000089", "1", " 1000.5")

@@ -109,3 +109,21 @@ def test_unique_samples_count_copies_once(spark):
     got = staging.unique_samples(raw).orderBy("elapsed_s").collect()
     assert [(r["elapsed_s"], r["distance_m"], r["speed_m_s"]) for r in got] == [(0, 0.0, 3.0), (2, 6.0, 3.1)]
     assert "cadence" not in staging.unique_samples(raw).columns
+
+
+def test_normalize_sheet_turns_typed_cells_into_text(spark):
+    from pacekeep.sources.sheet import normalize_sheet
+
+    rows = [
+        (1, dt.datetime(2026, 5, 1, 0, 0), 1618.0, 2.5, " Rest ", None),
+        (1, dt.datetime(2026, 5, 1, 7, 30), None, None, None, None),
+        (1, None, None, None, "  ", None),
+    ]
+    df = spark.createDataFrame(
+        rows, "athlete_id bigint, Date timestamp_ntz, Calories double, Ratio double, `Day Type` string, Empty string"
+    )
+    got = normalize_sheet(df).collect()
+    assert [tuple(r) for r in got] == [
+        (1, "2026-05-01", "1618", "2.5", " Rest ", ""),
+        (1, "2026-05-01T07:30:00", "", "", "", ""),
+    ]
