@@ -6,6 +6,7 @@ the typed model.  Nothing here collects or loops on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -218,7 +219,11 @@ def _sheet_iso(mdy: str) -> str:
 
 
 def goal_windows(columns: list[str]) -> dict[tuple[str, str | None], dict[str, str]]:
-    """Validity windows read from target headers: (start, inclusive end or None) → measure → column."""
+    """Validity windows read from target headers: (start, inclusive end or None) → measure → column.
+
+    In the spreadsheet layout, unsuffixed ``Calories`` … ``Fat (g)`` columns are the
+    current targets, in force from the day after the last dated window ends.
+    """
     windows: dict[tuple[str, str | None], dict[str, str]] = {}
     for c in columns:
         m = _TARGET_HEADER.match(c)
@@ -232,6 +237,11 @@ def goal_windows(columns: list[str]) -> dict[tuple[str, str | None], dict[str, s
             measure, start, end = _SHEET_MEASURES[m.group(1)], _sheet_iso(m.group(2)), m.group(3)
             key = (start, None if end == "present" else _sheet_iso(end))
             windows.setdefault(key, {})[measure] = c
+    current = {_SHEET_MEASURES[c]: c for c in columns if c in _SHEET_MEASURES}
+    sheet_ends = [end for (start, end), cols in windows.items() if end and any(" (" in v for v in cols.values())]
+    if current and sheet_ends and not any(end is None for _, end in windows):
+        start = (dt.date.fromisoformat(max(sheet_ends)) + dt.timedelta(days=1)).isoformat()
+        windows[(start, None)] = current
     return windows
 
 

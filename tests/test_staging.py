@@ -127,3 +127,16 @@ def test_normalize_sheet_turns_typed_cells_into_text(spark):
         (1, "2026-05-01", "1618", "2.5", " Rest ", ""),
         (1, "2026-05-01T07:30:00", "", "", "", ""),
     ]
+
+
+def test_goal_history_unsuffixed_sheet_columns_are_current(spark):
+    wide = spark.createDataFrame(
+        [(7, "Rest", "1650", "1550", "2900")],
+        "athlete_id bigint, `Day Type` string, `Calories (5/1/26 - 8/18/26)` string, Calories string, "
+        "`Maintenance Calories` string",
+    )
+    got = sorted(staging.goal_history(wide, day_type_col="Day Type").collect(), key=lambda r: r["valid_from"])
+    assert [(r["valid_from"], r["valid_to"], r["calories_goal"]) for r in got] == [
+        (dt.date(2026, 5, 1), dt.date(2026, 8, 19), 1650.0),
+        (dt.date(2026, 8, 19), None, 1550.0),
+    ]
