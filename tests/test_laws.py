@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pacekeep.operators import reports
+from pacekeep.operators import calendar, nutrition, reports
 from pacekeep.plans import queries
+from pacekeep.plans.incremental import AthleteSubset
 from pacekeep.plans.inputs import Inputs
 
 
@@ -62,3 +63,17 @@ def test_delta_streams_decode_to_rounded_samples(spark, root):
     )
     got = decoded.select("activity_id", "elapsed_s", "dm")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_other_athletes_do_not_change_an_athletes_results(spark, root):
+    everyone = Inputs(spark, root)
+    athlete = everyone.laps.select("athlete_id").distinct().orderBy("athlete_id").first()["athlete_id"]
+    alone = AthleteSubset(spark, root, spark.createDataFrame([(athlete,)], "athlete_id bigint"))
+    for job in (
+        lambda i: calendar.training_load(calendar.daily_volume(i.activities)),
+        lambda i: nutrition.daily_nutrition(i.days, i.goals, i.activities),
+        lambda i: i.stream_stats.join(i.activities.select("activity_id", "athlete_id"), "activity_id"),
+    ):
+        mine = job(alone).collect()
+        from_all = job(everyone).filter(F.col("athlete_id") == athlete).collect()
+        assert sorted(mine) == sorted(from_all)
