@@ -164,15 +164,17 @@ def stage_samples(raw: DataFrame) -> DataFrame:
 
 
 def unique_samples(raw: DataFrame) -> DataFrame:
-    """Typed samples with repeated (activity, second) copies counted once.
+    """Typed samples, exactly one row per (activity, second).
 
-    Rows equal in (activity, second) are copies, so a ``distinct`` over the
-    columns the metrics need removes them.  It is a hash aggregate on the raw
-    text, so copies collapse map-side before the shuffle however many there
-    are, and the text cleaning runs after the shuffle, spread over all tasks.
+    Rows equal in (activity, second) are copies, so they are grouped on that key
+    after typing.  The values are fixed-width (long, double), so this is a hash
+    aggregate that combines copies map-side before the shuffle however many
+    there are.  Should two rows of one second ever differ, the larger value of
+    each field is kept, so the key stays unique.
     """
-    needed = raw.select("activity_id", "athlete_id", "time", "distance", "heartrate", "altitude", "velocity_smooth")
-    return stage_samples(needed.distinct())
+    typed = stage_samples(raw)
+    values = [c for c in SAMPLE_COLUMNS if c not in ("activity_id", "elapsed_s")]
+    return typed.groupBy("activity_id", "elapsed_s").agg(*[F.max(c).alias(c) for c in values]).select(*SAMPLE_COLUMNS)
 
 
 INTAKE_MACROS = (
