@@ -67,7 +67,8 @@ activities AS (
         {_num('session_elev_gain_m')} AS elev_gain_m,
         {_num('session_avg_hr')} AS avg_hr,
         {_num('session_max_hr')} AS max_hr,
-        coalesce(name = 'Manual entry', false) AS is_manual_entry
+        coalesce(name = 'Manual entry', false) AS is_manual_entry,
+        synced_at
     FROM activity_rows
 )"""
 
@@ -133,7 +134,11 @@ def _splits_select(unit_col: str, unit_m: str, suffix: str, table: str) -> str:
     FROM {table}"""
 
 
-STAGE_ACTIVITIES_SQL = f"WITH {ACTIVITIES_CTE}\nSELECT * FROM activities"
+STAGE_ACTIVITIES_SQL = f"WITH {ACTIVITIES_CTE}\nSELECT * EXCLUDE (synced_at) FROM activities"
+
+ACTIVITY_UPSERT_MERGE_SQL = f"WITH {ACTIVITIES_CTE}\nSELECT * FROM activities"
+
+ACTIVITY_STREAM_INGEST_SQL = STAGE_ACTIVITIES_SQL
 
 STAGE_KM_SPLITS_SQL = _splits_select("km", "1000.0", "km", "km_split_rows")
 
@@ -634,6 +639,25 @@ WHERE a.distance_m >= 200 AND k.distance_m >= 990 AND k.pace_s_per_km IS NOT NUL
 GROUP BY ALL"""
 
 
+SAMPLE_STREAM_METRICS_SQL = f"""
+SELECT activity_id, sample_count, stream_duration_s, hr_coverage_pct, hr_zone_5_s, aerobic_decoupling_pct
+FROM ({STREAM_METRICS_SQL})"""
+
+_SHEET_CELLS = (
+    "entry_date", "entry_month", "lookback", "day_type", "protein_goal", "carbs_goal", "fat_goal", "calories_goal",
+    "protein_3da_goal", "carbs_3da_goal", "fat_3da_goal", "calories_3da_goal", "protein", "carbs", "fat", "calories",
+    "protein_3da", "carbs_3da", "fat_3da", "calories_3da", "maintenance_calories", "maintenance_calories_3da",
+    "today_calories", "today_protein", "today_carbs", "today_fat",
+)
+
+SHEET_EXPORT_NORMALIZE_SQL = (
+    "SELECT athlete_id, "
+    + ", ".join(f"coalesce({c}, '') AS {c}" for c in _SHEET_CELLS)
+    + " FROM intake_log WHERE "
+    + " OR ".join(f"coalesce(trim({c}, {_WS}), '') <> ''" for c in _SHEET_CELLS)
+)
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
     return globals()[f"{name.upper()}_SQL"]
