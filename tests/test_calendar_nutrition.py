@@ -153,3 +153,24 @@ def test_point_in_time_join_matches_brute_force(spark):
         want += [(d[0], d[1], d[2], g[0]) for g in matches] or [(d[0], d[1], d[2], None)]
     key = lambda r: (r[0], r[1], str(r[2]), str(r[3]))
     assert sorted(((r["athlete_id"], r["log_date"], r["day_type"], r["goal_id"]) for r in got), key=key) == sorted(want, key=key)
+
+
+def test_week_start_rules(spark):
+    from pacekeep.functions.calendar import week_start
+
+    days = spark.createDataFrame(
+        [(dt.date(2026, 1, 3),), (dt.date(2026, 1, 4),), (dt.date(2026, 1, 5),), (dt.date(2026, 1, 10),)], "d date"
+    )
+    got = days.select("d", week_start("d", "mon").alias("mon"), week_start("d", "sun").alias("sun")).orderBy("d").collect()
+    assert [(r["mon"], r["sun"]) for r in got] == [
+        (dt.date(2025, 12, 29), dt.date(2025, 12, 28)),  # Saturday
+        (dt.date(2025, 12, 29), dt.date(2026, 1, 4)),  # Sunday
+        (dt.date(2026, 1, 5), dt.date(2026, 1, 4)),  # Monday
+        (dt.date(2026, 1, 5), dt.date(2026, 1, 4)),  # Saturday
+    ]
+
+
+def test_weekly_volume_in_miles(spark):
+    acts = _acts(spark, [(1, 1, dt.date(2026, 1, 4), 1609.344, 600.0, False), (2, 1, dt.date(2026, 1, 5), 150.0, 60.0, False)])
+    got = calendar.weekly_volume(acts, "sun", "mi").collect()
+    assert [(r["week_start"], r["runs"], r["distance"]) for r in got] == [(dt.date(2026, 1, 4), 1, 1.0)]
