@@ -127,3 +127,11 @@ def test_read_export_csv_reads_named_export(spark, scratch_dir):
         f.write("activity_id,lap,distance_m\n30000000089,1, 1000.5\n")
     row = read_export_csv(spark, scratch_dir, "strava", "laps").first()
     assert (row["activity_id"], row["lap"], row["distance_m"]) == ("30000000089", "1", " 1000.5")
+
+
+def test_filter_date_range_with_explicit_dates(spark):
+    rows = [(1, dt.date(2026, 1, 1) + dt.timedelta(days=k)) for k in range(10)]
+    df = spark.createDataFrame(rows, "athlete_id bigint, date_day date")
+    got = reports.filter_date_range(df, "date_day", start="2026-01-03", end="2026-01-05").collect()
+    assert sorted(r["date_day"] for r in got) == [dt.date(2026, 1, d) for d in (3, 4, 5)]
+    assert reports.filter_date_range(df, "date_day").count() == 10
