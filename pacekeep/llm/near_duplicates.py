@@ -1,16 +1,17 @@
 """Near-duplicate documents by MinHash, odd sketches and an exact check.
 
-1. Every document's set of word shingles gets 128 MinHash samples.  Documents with equal sets
+1. Every document's set of word shingles gets 240 MinHash samples.  Documents with equal sets
    become one class at once, so thousands of copies cost one row each and no pairs.
-2. Four samples at a time form a band; classes that agree on a band are candidates.  At a
-   similarity of 0.8 all 32 bands differ with a probability of about 5e-8.
-3. The samples are also folded into a 512-bit parity map, an odd sketch.  The bits in which two
+2. Six samples at a time form a band; classes that agree on a band are candidates.  At a
+   similarity of 0.8 all 40 bands differ with a probability of about 5e-6.
+3. The samples are also folded into a 1024-bit parity map, an odd sketch.  The bits in which two
    sketches differ tell the number of differing samples, which rules out most chance candidates.
 4. The similarity of the remaining pairs is computed on the full sets.
 
-Within a band, members are first compared with its smallest and largest member only.  Members
-that this leaves in different components are then compared with each other, so no link
-between components is lost, yet a large group of near copies stays linear.
+Within a band, members are compared with one of them only, its pivot.  The bands of a group draw their
+pivots in three orders, so that few members miss all of them.  Members that this leaves in different
+components are then compared with each other, so no link between components is lost.  A group
+of close copies thus stays linear; only texts that share bands without being similar enough cost pairs.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from pacekeep.llm.components import connected_components
 from pacekeep.llm.words import lists, mix, runs_of, small_batches, words_of
 from pacekeep.sources.io import materialize
 
-SAMPLES = 128
-PER_BAND = 4
-SKETCH_BITS = 512
+SAMPLES = 240
+PER_BAND = 6
+SKETCH_BITS = 1024
+PIVOT_ORDERS = 3
 _CHUNK = 2048
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))[:, None]
 _FACTORS = (mix(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)) | np.uint64(1))[:, None]
@@ -57,27 +59,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     items = taking_part.join(classes, ["high", "low"]).where("doc_id = item")
 
     members = items.select("item", F.explode("bands").alias("band"))
+    drawn = F.xxhash64("item", F.pmod("band", F.lit(PIVOT_ORDERS)))
     bands = members.groupBy("band").agg(
-        F.min("item").alias("first"), F.max("item").alias("last"), F.count("*").alias("size")
+        F.min_by("item", drawn).alias("pivot"), F.min("item").alias("first"), F.max("item").alias("last"), F.count("*").alias("size")
     )
-    members = materialize(members.join(bands.where("first < last"), "band"), "near-members")
+    members = materialize(members.join(bands.where("first < last"), "band").drop("first", "last"), "near-members")
     sketches = items.select("item", "sketch")
-    stars = members.select("item", F.explode(F.array("first", "last")).alias("other"))
+    stars = members.select("item", F.col("pivot").alias("other"))
     links = _links(_likely(stars, sketches, percent), docs, shingle_words, percent)
     components = materialize(connected_components(links), "near-components")
 
-    unsettled = (
-        members.where("size > 2")
-        .join(components, "item", "left")
-        .select("band", "item", "first", "last", F.coalesce("component", "item").alias("component"))
-    )
+    settled = F.coalesce("component", "item").alias("component")
+    unsettled = members.where("size > 2").join(components, "item", "left").select("band", "item", "pivot", settled)
     mixed = unsettled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = materialize(unsettled.join(mixed.select("band"), "band"), "near-unsettled")
     a, b = unsettled.alias("a"), unsettled.select("band", "item", "component").alias("b")
     rest = a.join(b, "band").where(
-        "a.item < b.item and a.component != b.component and a.item != a.first and b.item != a.last"
+        "a.item < b.item and a.component != b.component and a.item != a.pivot and b.item != a.pivot"
     )
-    more = _links(_likely(rest.select("a.item", F.col("b.item").alias("other")), sketches, percent), docs, shingle_words, percent)
+    rest = rest.select("a.item", F.col("b.item").alias("other"))
+    more = _links(_likely(rest, sketches, percent), docs, shingle_words, percent)
     if not more.isEmpty():
         components = materialize(connected_components(links.union(more)), "near-components")
 
