@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(
             "doc_id",
             "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.coalesce("component", "item")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.when(F.expr("doc_id is not null and n_shingles > 0"), F.coalesce("component", "item")).otherwise(F.col("doc_id")).alias("component_id"),
         )
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

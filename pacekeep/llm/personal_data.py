@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers have known forms.  Keys and acco
 none, but the text in front of them gives them away.  Those patterns are not listed by hand:
 
 1. Values of a telling form (card numbers, hashes of usual lengths) are the seeds.
-2. The text in front of a value, such as ``token = "``, together with the value's shape is a pattern.
+2. The text in front of a value, such as ``token = "``, is a pattern.
 3. Patterns and values form a graph.  A pattern scores as its values do on average, a value as its best
    pattern, and the scores are passed on for a few rounds.
 4. Every value behind a pattern of high confidence is reported, whatever its own form.
@@ -159,10 +159,7 @@ def _matches(kind: str) -> Column:
 
 def _discovered(candidates: DataFrame) -> DataFrame:
     """Candidates behind a pattern whose values mostly are, or behave like, seeds."""
-    shape = (
-        F.when(F.col("match").rlike("^[0-9]+$"), "digits").when(F.col("match").rlike("^[0-9a-f]+$"), "hex").otherwise("mixed")
-    )
-    candidates = candidates.withColumn("pattern", F.concat_ws(" ", "label", shape))
+    candidates = candidates.withColumnRenamed("label", "pattern")
     edges = materialize(candidates.groupBy("pattern", "match").agg(F.count("*").alias("seen")), "personal-graph")
     values = edges.select("match", F.col("match").rlike(SEED_FORM).cast("double").alias("value_score")).distinct()
     for _ in range(ROUNDS):
