@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  "NaN", "1,618", "#REF!" and "#VALUE!" fail.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Pace written as minutes, optionally '.' and one or two digits of seconds.
-PACE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PACE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 # Sheet dates: ISO with dashes or with slashes.
-DATE_PATTERNS = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$")
+DATE_PATTERNS = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z")
 
 # An integer lap number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 _TRIM_CHARS = " \t"
 

@@ -2,7 +2,7 @@
 
 State lives under a folder: one ``VersionedTable`` per mart plus a watermark
 table whose commit records hold the latest ``synced_at`` already processed.
-A run finds athletes with lap rows synced after the watermark, recomputes
+A run finds athletes who hold or held activities synced after the watermark, recomputes
 their marts from their own rows only, swaps those athletes' rows in each
 mart (other athletes' rows are carried over untouched) and commits the new
 watermark last.  A stop before that commit leaves the old watermark, so the
@@ -12,11 +12,12 @@ next run redoes the same athletes and reaches the same tables.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeep.operators import calendar
+from pacekeep.operators import calendar, staging
 from pacekeep.operators.history import VersionedTable
 from pacekeep.plans.inputs import Inputs
 
@@ -24,9 +25,13 @@ REFRESHED_MARTS = ("fct_runs", "fct_training_load_daily", "fct_daily_nutrition",
 
 
 class AthleteSubset(Inputs):
-    """Inputs restricted to some athletes and to lap rows synced up to ``as_of``."""
+    """Inputs restricted to some athletes and to lap rows synced up to ``as_of``.
 
-    def __init__(self, spark: SparkSession, root: str, athletes: DataFrame | None, as_of=None):
+    An activity can move to another athlete with a later sync.  Its rows are therefore picked by activity,
+    for every activity that one of the athletes ever held, and its current version decides whose it is.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, athletes: DataFrame, as_of=None):
         super().__init__(spark, root)
         self.athletes = athletes
         self.as_of = as_of
@@ -35,9 +40,18 @@ class AthleteSubset(Inputs):
         df = super().raw(name)
         if name == "lap_rows" and self.as_of is not None:
             df = df.filter(F.col("synced_at") <= F.lit(self.as_of))
-        if self.athletes is not None:
-            df = df.join(self.athletes, "athlete_id", "left_semi")
-        return df
+        if "activity_id" not in df.columns:
+            return df.join(self.athletes, "athlete_id", "left_semi")
+        return df.join(self.held, "activity_id", "left_semi")
+
+    @cached_property
+    def held(self) -> DataFrame:
+        laps = super().raw("lap_rows")
+        return laps.join(self.athletes, "athlete_id", "left_semi").select("activity_id").distinct()
+
+    @cached_property
+    def activities(self) -> DataFrame:
+        return staging.stage_activities(self.laps).join(self.athletes, "athlete_id", "left_semi")
 
 
 def _marts(i: Inputs) -> dict[str, DataFrame]:
@@ -64,7 +78,8 @@ def refresh_marts(spark: SparkSession, root: str, state_root: str, as_of=None) -
     high = new.agg(F.max("synced_at")).first()[0]
     if high is None:
         return {"athletes": 0}
-    athletes = new.select("athlete_id").distinct()
+    # Whoever held a newly synced activity before may have lost it.
+    athletes = laps.join(new.select("activity_id").distinct(), "activity_id", "left_semi").select("athlete_id").distinct()
     athletes_path = os.path.join(state_root, "_runs", high.isoformat().replace(":", "-"), "athletes")
     athletes.write.mode("overwrite").parquet(athletes_path)
     athletes = spark.read.parquet(athletes_path)

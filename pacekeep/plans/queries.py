@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from pacekeep.functions.cleaning import clean_numeric, is_blank, parse_pace
 from pacekeep.operators import calendar, intervals, nutrition, quality, reports, runs, series, staging
+from pacekeep.plans.checks import declared_checks
 from pacekeep.plans.inputs import Inputs
+from pacekeep.plans.tables import warehouse_tables
 from pacekeep.sources.io import materialize
 
 # --- staging ---------------------------------------------------------------
 
 
 def stage_activities(spark: SparkSession, root: str) -> DataFrame:
-    """Typed activities: latest sync per activity, lowest lap representing it."""
-    return Inputs(spark, root).activities
+    """Store the typed activities: latest sync per activity, lowest lap representing it."""
+    return materialize(Inputs(spark, root).activities, "stg_activities")
 
 
 def stage_km_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -109,20 +111,21 @@ def daily_run_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_load_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Acute 7-day and chronic 28-day running load and their ratio per athlete and covered day."""
-    return calendar.training_load(calendar.daily_volume(Inputs(spark, root).activities))
+    """Store acute 7-day and chronic 28-day running load and their ratio per athlete and covered day."""
+    return materialize(volume_ramp_entry(spark, root), "fct_training_load_daily")
 
 
 def volume_ramp_entry(spark: SparkSession, root: str) -> DataFrame:
     """Is training volume ramping too fast: raw laps straight to daily acute and chronic load."""
-    return training_load_daily(spark, root)
+    return calendar.training_load(calendar.daily_volume(Inputs(spark, root).activities))
 
 
 def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per athlete and Monday week: running volume, long run and pace beside nutrition adherence."""
     i = Inputs(spark, root)
     spine = calendar.date_spine(i.activities, i.days)
-    return calendar.weekly_summary(spine, i.activities, i.nutrition).orderBy("athlete_id", "week_start")
+    weekly = calendar.weekly_summary(spine, i.activities, i.nutrition)
+    return materialize(weekly, "mart_weekly_summary").orderBy("athlete_id", "week_start")
 
 
 def weekly_volume_by_unit(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +184,8 @@ DAILY_NUTRITION_COLUMNS = (
 
 
 def daily_nutrition(spark: SparkSession, root: str) -> DataFrame:
-    """The daily nutrition mart's headline columns (the mart itself keeps every goal column)."""
-    return Inputs(spark, root).nutrition.select(*DAILY_NUTRITION_COLUMNS)
+    """Store the daily nutrition mart with every goal column and return its headline columns."""
+    return materialize(Inputs(spark, root).nutrition, "fct_daily_nutrition").select(*DAILY_NUTRITION_COLUMNS)
 
 
 # --- sensor series -----------------------------------------------------------
@@ -432,75 +435,9 @@ def sync_freshness(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_freshness(i.activities, i.days)
 
 
-def declared_checks(i: Inputs) -> list[quality.Check]:
-    """The data tests run on every build, with their severities."""
-    acts, km, days, goals = i.activities, i.km_splits, i.days, i.goals
-    samples = i.samples
-    rep_facts = runs.workout_rep_facts(i.reps, i.runs)
-    load = calendar.training_load(calendar.daily_volume(acts))
-    spine = calendar.date_spine(acts, days)
-    weekly = calendar.weekly_summary(spine, acts, i.nutrition)
-    profile = series.route_profile(samples, acts)
-    C = quality.Check
-    checks = [
-        quality.row_check("not_null_activities_activity_id", "error", acts, quality.not_null_condition("activity_id")),
-        quality.row_check("not_null_activities_run_date", "error", acts, quality.not_null_condition("run_date")),
-        quality.row_check("not_null_activities_distance_m", "error", acts, quality.not_null_condition("distance_m")),
-        quality.row_check("not_null_km_splits_activity_id", "error", km, quality.not_null_condition("activity_id")),
-        quality.row_check("not_null_km_splits_split_number", "error", km, quality.not_null_condition("split_number")),
-        quality.row_check("not_null_samples_activity_id", "error", samples, quality.not_null_condition("activity_id")),
-        quality.row_check("not_null_samples_elapsed_s", "error", samples, quality.not_null_condition("elapsed_s")),
-        quality.row_check("not_null_intake_days_log_date", "error", days, quality.not_null_condition("log_date")),
-        quality.row_check("not_null_intake_days_day_type", "error", days, quality.not_null_condition("day_type")),
-        quality.row_check("not_null_intake_days_calories", "error", days, quality.not_null_condition("calories")),
-        quality.row_check("not_null_goals_valid_from", "error", goals, quality.not_null_condition("valid_from")),
-        C("unique_activities_activity_id", "error", quality.check_unique(acts, ["activity_id"])),
-        C("unique_km_splits_activity_split", "error", quality.check_unique(km, ["activity_id", "split_number"])),
-        C("unique_samples_activity_second", "error", quality.check_unique(i.sample_rows, ["activity_id", "time"])),
-        C("unique_intake_days_athlete_date", "error", quality.check_unique(days, ["athlete_id", "log_date"])),
-        C("unique_goals_goal_id", "error", quality.check_unique(goals, ["goal_id"])),
-        C("unique_runs_activity_id", "error", quality.check_unique(i.runs, ["activity_id"])),
-        C("unique_training_load_athlete_day", "error", quality.check_unique(load, ["athlete_id", "date_day"])),
-        C("unique_weekly_summary_athlete_week", "error", quality.check_unique(weekly, ["athlete_id", "week_start"])),
-        C("unique_reps_activity_rep", "error", quality.check_unique(rep_facts, ["activity_id", "rep_number"])),
-        C("accepted_values_intake_day_type", "error", quality.check_accepted_values(days, "day_type", quality.ACCEPTED_DAY_TYPES)),
-        C("accepted_values_goals_day_type", "error", quality.check_accepted_values(goals, "day_type", quality.ACCEPTED_DAY_TYPES)),
-        C("relationships_km_splits_activities", "error", quality.count_orphans(km, "activity_id", acts, "activity_id"), weight="rows"),
-        C("relationships_mile_splits_activities", "error", quality.count_orphans(i.mile_splits, "activity_id", acts, "activity_id"), weight="rows"),
-        C("relationships_samples_activities", "error", quality.count_orphans(samples, "activity_id", acts, "activity_id"), weight="rows"),
-        C("relationships_reps_runs", "error", quality.count_orphans(rep_facts, "activity_id", i.runs, "activity_id"), weight="rows"),
-        quality.row_check("range_activity_distance", "error", acts, quality.range_condition("distance_m", 0, 50000)),
-        quality.row_check("range_km_split_pace", "error", km, quality.range_condition("pace_s_per_km", 120, 1200, F.col("distance_m") >= 500)),
-        quality.row_check("range_sample_heart_rate", "error", samples, quality.range_condition("heart_rate_bpm", 40, 220)),
-        quality.row_check("range_hr_coverage", "error", i.stream_stats, quality.range_condition("hr_coverage_pct", 0, 1)),
-        quality.row_check("range_rep_time", "error", rep_facts, quality.range_condition("rep_time_s", 30, 3600)),
-        quality.row_check("range_acute_chronic_ratio", "error", load, quality.range_condition("acute_chronic_ratio", 0, 4)),
-        quality.row_check("range_protein_hit_rate", "error", weekly, quality.range_condition("protein_goal_hit_rate", 0, 1)),
-        quality.row_check("range_route_pace", "error", profile, quality.range_condition("pace_s_per_km", 0, 86400)),
-        quality.row_check("range_rep_pace", "error", rep_facts, quality.range_condition("pace_s_per_km", 120, 600)),
-        C("no_overlapping_goal_windows", "error", quality.check_no_overlap(goals, ("athlete_id", "day_type"))),
-        C("splits_sum_to_activity_distance", "error", quality.check_splits_reconcile(acts, km)),
-        C(
-            "warn_logged_calories_match_macros",
-            "warn",
-            quality.check_macro_calories(days),
-            "Logged calories are more than 15% away from the energy of the logged macros on these days.",
-        ),
-        C(
-            "warn_sync_is_fresh",
-            "warn",
-            quality.check_freshness(acts, days),
-            "Runs may not be syncing: nutrition was logged more than 7 days after the latest synced run.",
-        ),
-    ]
-    return checks
-
-
 def data_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status, failure count and warning message of every declared data check, with totals."""
-    i = Inputs(spark, root).share("activities", "samples")
-    i.share("runs")
-    return quality.data_health(declared_checks(i))
+    return quality.data_health(declared_checks(warehouse_tables(Inputs(spark, root).share("activities", "samples"))))
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -592,7 +529,7 @@ def approx_pace_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     )
 
 
-def approx_weekly_active_athletes(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
+def approx_weekly_active_athletes(spark: SparkSession, root: str, lg_k: int = 15) -> DataFrame:
     """Approximate distinct athletes with a valid run per Monday week, from mergeable HLL sketches."""
     acts = Inputs(spark, root).valid_runs
     return (

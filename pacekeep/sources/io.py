@@ -98,8 +98,8 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         root = sc_dir if sc_dir else None
-    if not root:
-        # The warehouse folder is shared storage by design, so it is the fallback.
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs everything, so its own warehouse folder will do.
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(

@@ -36,10 +36,10 @@ def test_snap_to_standard(spark, gps, expected):
     assert df.select(intervals.snap_to_standard("d").alias("s")).first()["s"] == expected
 
 
-def test_snap_tie_goes_to_the_smaller_standard(spark):
-    tie = math.sqrt(200 * 300)
-    df = spark.createDataFrame([(tie,)], "d double")
-    assert df.select(intervals.snap_to_standard("d").alias("s")).first()["s"] in (None, 200)
+def test_snap_changes_standard_at_the_geometric_mean(spark):
+    middle = math.sqrt(1500 * 1609)
+    df = spark.createDataFrame([(middle - 0.01,), (middle + 0.01,)], "d double")
+    assert [row.s for row in df.select(intervals.snap_to_standard("d").alias("s")).collect()] == [1500, 1609]
 
 
 def _flagged(spark, times):
