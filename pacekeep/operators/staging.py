@@ -76,9 +76,11 @@ def activity_version_key(laps: DataFrame) -> Column:
     )
 
 
-def latest_activity_rows(laps: DataFrame) -> DataFrame:
+def latest_activity_rows(laps: DataFrame, by: tuple[str, ...] = ("activity_id",)) -> DataFrame:
     """One raw lap row per activity: the current version's lowest lap.
 
+    With ``by=("activity_id", "synced_at")`` it is one row per synced version.
+
     A ``max`` over a struct is an ordinary aggregate, so Spark combines map-side
     before the shuffle and exact repeated rows never pile up in one task.
     """
@@ -92,7 +94,7 @@ def latest_activity_rows(laps: DataFrame) -> DataFrame:
         F.col("synced_at"),
     )
     best = F.max(F.struct(activity_version_key(laps).alias("k"), payload.alias("p")))
-    return laps.groupBy("activity_id").agg(best.alias("best")).select("activity_id", "best.p.*")
+    return laps.groupBy(*by).agg(best.alias("best")).select("best.p.*", "activity_id")
 
 
 def type_activities(rows: DataFrame, keep_sync: bool = False) -> DataFrame:
