@@ -8,10 +8,11 @@
    sketches differ tell the number of differing samples, which rules out most chance candidates.
 4. The similarity of the remaining pairs is computed on the full sets.
 
-Within a band, members are compared with one of them only, its pivot.  The bands of a group draw their
-pivots in three orders, so that few members miss all of them.  Members that this leaves in different
-components are then compared with each other, so no link between components is lost.  A group
-of close copies thus stays linear; only texts that share bands without being similar enough cost pairs.
+Within a band, members are compared with one of them only: its hub, the member that shares most bands
+with others, which is usually the text that the others were copied from.  A group of close copies thus
+stays linear.  Two members may also be linked while one of them is too far from the hub.  Both then
+differ from the hub in many of the same shingles.  Those differences are short, so an index of the rarest
+ones finds such pairs without comparing all members; see ``_around_hubs``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeep.llm.components import connected_components
@@ -31,7 +32,6 @@ from pacekeep.sources.io import materialize
 SAMPLES = 240
 PER_BAND = 6
 SKETCH_BITS = 1024
-PIVOT_ORDERS = 3
 _CHUNK = 2048
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))[:, None]
 _FACTORS = (mix(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)) | np.uint64(1))[:, None]
@@ -59,25 +59,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     items = taking_part.join(classes, ["high", "low"]).where("doc_id = item")
 
     members = items.select("item", F.explode("bands").alias("band"))
-    drawn = F.xxhash64("item", F.pmod("band", F.lit(PIVOT_ORDERS)))
-    bands = members.groupBy("band").agg(
-        F.min_by("item", drawn).alias("pivot"), F.min("item").alias("first"), F.max("item").alias("last"), F.count("*").alias("size")
-    )
-    members = materialize(members.join(bands.where("first < last"), "band").drop("first", "last"), "near-members")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(members.join(sizes, "band"), "near-members")
+    reach = members.groupBy("item").agg(F.sum("size").alias("reach"))
+    hubs = members.join(reach, "item").groupBy("band").agg(F.max(F.struct("reach", "item")).getField("item").alias("hub"))
+    members = materialize(members.join(hubs, "band").select("item", "hub").distinct(), "near-hubs")
     sketches = items.select("item", "sketch")
-    stars = members.select("item", F.col("pivot").alias("other"))
-    links = _links(_likely(stars, sketches, percent), docs, shingle_words, percent)
+    links = _links(_likely(members.select("item", F.col("hub").alias("other")), sketches, percent), docs, shingle_words, percent)
     components = materialize(connected_components(links), "near-components")
 
     settled = F.coalesce("component", "item").alias("component")
-    unsettled = members.where("size > 2").join(components, "item", "left").select("band", "item", "pivot", settled)
-    mixed = unsettled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unsettled = materialize(unsettled.join(mixed.select("band"), "band"), "near-unsettled")
-    a, b = unsettled.alias("a"), unsettled.select("band", "item", "component").alias("b")
-    rest = a.join(b, "band").where(
-        "a.item < b.item and a.component != b.component and a.item != a.pivot and b.item != a.pivot"
-    )
-    rest = rest.select("a.item", F.col("b.item").alias("other"))
+    unsettled = members.join(components, "item", "left").select("item", "hub", settled)
+    rest = _around_hubs(unsettled, docs, shingle_words, percent)
     more = _links(_likely(rest, sketches, percent), docs, shingle_words, percent)
     if not more.isEmpty():
         components = materialize(connected_components(links.union(more)), "near-components")
@@ -123,14 +116,52 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _around_hubs(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of different components around one hub that may be similar enough although one is not linked to the hub.
+
+    Let a member of ``size`` shingles differ from its hub in ``differ`` shingles.  Two sets are similar enough
+    if they differ from each other in at most (100 - percent) / (100 + percent) of their sizes' sum, so they
+    must share at least half of ``need_1 + need_2`` differences (``need`` is scaled by 100 + percent).
+    With the differences of each member in one order, rarest first, the first shared one must therefore have
+    enough others after it (``room``).  Differences that only one member has are counted, not joined.
+    """
+    mixed = members.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = materialize(members.join(mixed.select("hub"), "hub"), "near-unsettled")
+    pairs = members.where("item != hub").select(F.col("item").alias("a"), F.col("hub").alias("b"))
+    apart = materialize(
+        _with_texts(pairs, docs).mapInArrow(
+            lambda batches: _differences(batches, shingle_words), "item long, hub long, size long, hub_size long, apart array<long>"
+        ),
+        "near-differences",
+    )
+    apart = apart.withColumn("differ", F.size("apart")).withColumn("need", F.expr(f"{100 + percent} * differ - {100 - percent} * size"))
+    apart = apart.withColumn("far", F.expr(f"need > {100 - percent} * hub_size"))
+    each = apart.withColumn("shingle", F.explode("apart")).drop("apart")
+    shared = each.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = Window.partitionBy("hub", "item").orderBy(F.desc("holders"), "shingle")
+    each = each.join(shared, ["hub", "shingle"]).withColumn("room", F.row_number().over(order))
+    each = each.join(members, ["hub", "item"])
+    first = each.where("far").where(f"{percent} * room >= {percent} * differ - {100 - percent} * size")
+    second = each.where(f"{2 * (100 + percent)} * room >= need + {100 - percent} * hub_size")
+    enough = f"{2 * (100 + percent)} * least(x.room, y.room) >= x.need + y.need"
+    met = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle")) & F.expr(enough)
+    once = F.expr("x.component != y.component and (not y.far or x.item < y.item)")
+    return first.alias("x").join(second.alias("y"), met & once).select("x.item", F.col("y.item").alias("other"))
+
+
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` with the texts of both."""
     pairs = materialize(pairs, "near-pairs")
     wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "near-wanted")
     texts = materialize(docs.join(wanted, "doc_id"), "near-texts")
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+    return pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
+
+
+def _links(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    both = _with_texts(pairs, docs)
     return materialize(both.mapInArrow(lambda batches: _compare(batches, shingle_words, percent), "a long, b long"), "near-links")
 
 
@@ -186,3 +217,15 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
             common = len(np.intersect1d(a, b, assume_unique=True))
             same.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
         yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+
+
+def _differences(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text_a", 1 << 20):
+        sizes, apart = [], []
+        for a, b in zip(_shingles(batch.column("text_a"), size), _shingles(batch.column("text_b"), size), strict=True):
+            sizes.append((len(a), len(b)))
+            apart.append(np.setxor1d(a, b, assume_unique=True))
+        sizes = np.array(sizes, np.int64)
+        differences = lists(np.concatenate(apart), np.cumsum([0, *map(len, apart)]))
+        columns = [batch.column("a"), batch.column("b"), pa.array(sizes[:, 0].copy()), pa.array(sizes[:, 1].copy()), differences]
+        yield pa.RecordBatch.from_arrays(columns, ["item", "hub", "size", "hub_size", "apart"])

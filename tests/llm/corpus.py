@@ -27,3 +27,19 @@ def awkward() -> list:
         (13, prose(6, 20000)), (14, "same " * 300), (15, "same " * 280), (16, "zwölf " + passage + " ñandú"),
         (17, prose(7, 60)), (17, prose(7, 60)), (None, passage), (None, prose(8, 55)),
     ]
+
+
+def family() -> list:
+    """Many copies of one text, changed a little or much; some of the much changed ones are copies of each other."""
+    draw, base = random.Random(9), prose(40, 150).split()
+
+    def changed(text: list, changes: int) -> list:
+        text = list(text)
+        for i in draw.sample(range(len(text)), changes):
+            text[i] = draw.choice(["", "xyzzy", text[i] + text[i - 1]])
+        return text
+
+    texts = [changed(base, draw.choice([0, 2, 4, 6, 9, 12, 15, 18])) for _ in range(70)]
+    texts += [changed(draw.choice(texts), draw.choice([3, 5, 7])) for _ in range(50)]
+    draw.shuffle(texts)
+    return [(i, " ".join(text)) for i, text in enumerate(texts)]

@@ -8,7 +8,7 @@ from pacekeep.llm.licences import find_licences, known_licences
 from pacekeep.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from pacekeep.llm.personal_data import mask_personal_data, summarise_personal_data
 from pacekeep.llm.repeats import remove_repeats
-from tests.llm.corpus import DOCS, awkward, documents, prose
+from tests.llm.corpus import DOCS, awkward, documents, family, prose
 
 LAST = 1 << 63
 
@@ -42,8 +42,9 @@ def test_repeats_equal_a_search_through_all_earlier_documents(spark, length):
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, size):
-    rows, sets = awkward(), {}
+@pytest.mark.parametrize("corpus", [awkward, family])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, size, corpus):
+    rows, sets = corpus(), {}
     for doc, text in rows:
         own = words((text or "").lower())
         sets[doc] = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} or ({tuple(own)} if own else set())
