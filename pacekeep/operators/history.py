@@ -84,14 +84,14 @@ class VersionedTable:
         r = rows[0]
         return int(r["version"]), r["batch"], r["data"]
 
-    def batches(self) -> set[str]:
-        """Every batch id that some committed version recorded."""
+    def has_batch(self, batch: str) -> bool:
+        """Whether some committed version recorded this batch."""
         try:
             df = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commits, "*"))
-            return {r["batch"] for r in df.select("batch").distinct().collect()}
+            return not df.where(F.col("batch") == batch).isEmpty()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return set()
+                return False
             raise
 
     def read(self) -> DataFrame | None:
@@ -110,7 +110,7 @@ class VersionedTable:
 
 def upsert_batch(table: VersionedTable, batch_laps: DataFrame, batch_id: str) -> bool:
     """Merge one batch unless its id is already committed; returns whether it was applied."""
-    if batch_id in table.batches():
+    if table.has_batch(batch_id):
         return False
     merged = merge_versions(table.read(), batch_laps)
     table.commit(merged, batch_id)
@@ -136,14 +136,14 @@ def upsert_in_sync_order(
     rerun resumes after the last committed batch.  Returns the typed current table.
     """
     table = VersionedTable(spark, table_root)
-    t = F.unix_micros(F.col("synced_at").cast("timestamp"))
+    synced, kind = F.col("synced_at"), laps.schema["synced_at"].dataType
     lo = None
     for hi in sync_batch_bounds(laps, batches):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (t > F.lit(int(lo)))
+            cond = cond & (synced > F.timestamp_micros(F.lit(int(lo))).cast(kind))
         if hi is not None:
-            cond = cond & (t <= F.lit(int(hi)))
+            cond = cond & (synced <= F.timestamp_micros(F.lit(int(hi))).cast(kind))
         batch_id = f"{'' if lo is None else int(lo)}..{'' if hi is None else int(hi)}"
         upsert_batch(table, laps.filter(cond), batch_id)
         lo = hi

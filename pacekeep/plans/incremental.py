@@ -87,7 +87,7 @@ def refresh_marts(spark: SparkSession, root: str, state_root: str, as_of=None) -
     for name in REFRESHED_MARTS:
         table = VersionedTable(spark, os.path.join(state_root, name))
         batch = f"{name}@{high.isoformat()}"
-        if batch in table.batches():
+        if table.has_batch(batch):
             continue
         current = table.read()
         kept = None if current is None else current.join(athletes, "athlete_id", "left_anti")

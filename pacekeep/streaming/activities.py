@@ -26,7 +26,7 @@ def ingest_activity_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id}"
-        if key in table.batches():
+        if table.has_batch(key):
             return
         table.commit(merge_versions(table.read(), batch), key)
 

@@ -101,7 +101,7 @@ def sample_stream_metrics(spark: SparkSession, source: str, root: str, files_per
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id}"
-        if key in table.batches():
+        if table.has_batch(key):
             return
         current = table.read()
         merged = updates if current is None else current.join(updates.select("activity_id"), "activity_id", "left_anti").unionByName(updates)
