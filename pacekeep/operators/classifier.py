@@ -4,9 +4,7 @@ Features per activity come from Spark jobs over the samples (fast-to-easy
 speed ratio and the reps the detector kept).  The model calibrates the detector's evidence against the
 labels: per evidence bin, the share of runs athletes marked as workouts.
 Cross-validation folds are whole athletes, so no label of an athlete is seen
-when that athlete's runs are scored.  (A logistic regression over these and
-speed-spread, effort-count and lap-structure features did worse out of fold:
-the labels are few and noisy.)
+when that athlete's runs are scored.
 """
 
 from __future__ import annotations

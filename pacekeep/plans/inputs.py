@@ -58,6 +58,11 @@ class Inputs:
     def override_rows(self) -> DataFrame:
         return self.raw("rep_overrides")
 
+    @cached_property
+    def all_override_rows(self) -> DataFrame:
+        """The switch log with its archived part."""
+        return self.override_rows.unionByName(self.raw("rep_overrides_archive"))
+
     @cached_property
     def activities(self) -> DataFrame:
         return staging.stage_activities(self.laps)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacekeep.functions.calendar import week_start
-from pacekeep.operators import nutrition, staging
+from pacekeep.operators import bests, laps, nutrition, staging
 from pacekeep.operators.calendar import run_km
 from pacekeep.plans.inputs import Inputs
 from pacekeep.plans.tables import warehouse_tables
@@ -96,6 +96,20 @@ def goal_change_effect(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def personal_best_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Store every run's fastest stretch over the standard distances, then list each personal record as it fell."""
+    i = Inputs(spark, root)
+    runs = i.valid_runs.select("activity_id", "athlete_id", "run_date")
+    stored = materialize(bests.fastest_stretches(i.samples).join(runs, "activity_id"), "run_best_times")
+    return bests.personal_records(stored).select("athlete_id", "distance_m", "run_date", "activity_id", "best_time_s", "gain_s")
+
+
+def rep_detection_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per athlete, the share of lap-button efforts that rep detection finds, its false reps and its time error."""
+    i = Inputs(spark, root).share("activities", "samples")
+    return laps.audit_reps(materialize(laps.pressed_efforts(i.laps), "pressed_efforts"), i.reps, i.activities)
+
+
 #: Stored tables by the job that makes them, with their keys.  The second entry names the date or id that must be there.
 _STORED = {
     "date_spine": ("dim_date", "date_day", ("athlete_id", "date_day")),

@@ -486,12 +486,13 @@ def report_json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_lag_by_athlete(spark: SparkSession, root: str) -> DataFrame:
-    """How late activities reach the export, per athlete."""
+    """How late activities reach the export, per athlete that holds them now."""
     laps = Inputs(spark, root).laps
-    per_activity = laps.groupBy("athlete_id", "activity_id").agg(
-        F.min("synced_at").alias("first_sync"),
-        F.max(staging.parse_iso_date("run_date")).alias("run_date"),
-        F.countDistinct("synced_at").alias("syncs"),
+    current = F.max(F.struct(staging.activity_version_key(laps), "athlete_id", "run_date"))
+    per_activity = (
+        laps.groupBy("activity_id")
+        .agg(current.alias("current"), F.min("synced_at").alias("first_sync"), F.max("synced_at").alias("last_sync"))
+        .select("current.athlete_id", staging.parse_iso_date("current.run_date").alias("run_date"), "first_sync", "last_sync")
     )
     lag = F.datediff(F.to_date("first_sync"), F.col("run_date"))
     return (
@@ -500,7 +501,7 @@ def sync_lag_by_athlete(spark: SparkSession, root: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("activities"),
             F.sum((F.col("lag_days") > 7).cast("bigint")).alias("late_activities"),
-            F.sum((F.col("syncs") > 1).cast("bigint")).alias("resynced_activities"),
+            F.sum((F.col("last_sync") > F.col("first_sync")).cast("bigint")).alias("resynced_activities"),
             F.max("lag_days").cast("int").alias("max_lag_days"),
         )
         .select(

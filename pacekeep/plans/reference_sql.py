@@ -338,12 +338,11 @@ SELECT week_rule, unit, athlete_id,
        count(*) AS runs, sum(distance_m / metres) AS distance
 FROM v, rules, units GROUP BY ALL"""
 
-SYNC_LAG_BY_ATHLETE_SQL = """
-WITH per_activity AS (
-    SELECT athlete_id, activity_id, min(synced_at) AS first_sync,
-           max(TRY_CAST(run_date AS DATE)) AS run_date, count(DISTINCT synced_at) AS syncs
-    FROM lap_rows GROUP BY athlete_id, activity_id
-)
+SYNC_LAG_BY_ATHLETE_SQL = f"""WITH {ACTIVITIES_CTE},
+syncs AS (
+    SELECT activity_id, min(synced_at) AS first_sync, count(DISTINCT synced_at) AS syncs FROM lap_rows GROUP BY activity_id
+),
+per_activity AS (SELECT * FROM activities JOIN syncs USING (activity_id))
 SELECT athlete_id, count(*) AS activities,
        count(*) FILTER (WHERE CAST(first_sync AS DATE) - run_date > 7) AS late_activities,
        count(*) FILTER (WHERE syncs > 1) AS resynced_activities,

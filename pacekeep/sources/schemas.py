@@ -143,4 +143,5 @@ RAW_SCHEMAS: dict[str, StructType | None] = {
     "intake_log": INTAKE_LOG,
     "intake_targets": None,
     "rep_overrides": REP_OVERRIDES,
+    "rep_overrides_archive": REP_OVERRIDES,
 }

@@ -88,13 +88,12 @@ def test_classifier_scores_every_gps_run_in_unit_range(spark, small):
     assert len({r["activity_id"] for r in rows}) == len(rows)
 
 
-def test_classifier_cross_validated_accuracy_is_reported(spark, data_root):
+def test_classifier_agrees_with_athletes_it_has_not_seen(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     i = Inputs(spark, root)
     scores = builds.workout_run_classifier(spark, root)
-    labels = classifier.workout_labels_from_overrides(i.override_rows, i.activities)
+    labels = classifier.workout_labels_from_overrides(i.all_override_rows, i.activities)
     joined = scores.join(labels, "activity_id").collect()
     accuracy = sum((r["is_workout"] and r["label"] == 1.0) or (not r["is_workout"] and r["label"] == 0.0) for r in joined)
-    accuracy /= max(1, len(joined))
-    # Labels on steady runs look random in this data, which caps what any model reaches.
-    assert accuracy >= 0.6, accuracy
+    assert len(joined) >= 200
+    assert accuracy / len(joined) >= 0.75, accuracy / len(joined)
