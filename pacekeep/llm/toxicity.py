@@ -44,11 +44,15 @@ FEATURES = 12
 
 
 class ToxicityModel(NamedTuple):
-    """The words counted as insults, the trees, and the map from tree scores to probabilities."""
+    """The words counted as insults, the trees, and the map from tree scores to probabilities.
+
+    Without trees every text scores ``share``, the toxic share of the labels.
+    """
 
     insults: np.ndarray
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: GBTClassificationModel | None
+    calibration: IsotonicRegressionModel | None
+    share: float
 
 
 def _plain_letters() -> np.ndarray:
@@ -151,8 +155,8 @@ def telling_words(docs: DataFrame, least_texts: int = 8, share: float = 0.7) ->
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1), at most ``sample_rows`` of them, drawn by hash.
 
-    A quarter of them only calibrates the scores.  Rows with a null id or label are ignored; both labels
-    must occur.
+    A quarter of them only calibrates the scores.  Rows with a null id or label are ignored.  If the others do
+    not show both labels, there is nothing to tell apart and every text scores the toxic share (0 without labels).
     """
     chosen = labels.where("doc_id is not null and label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     chosen = materialize(chosen.select("doc_id", F.col("label").cast("double").alias("label")), "toxicity-labels")
@@ -160,9 +164,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     aside = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
     insults = np.union1d(_hashes(INSULTS), telling_words(sample.where(~aside)))
     rows = materialize(_features(sample, insults, "label").withColumn("aside", aside), "toxicity-features").coalesce(2)
+    seen = {(row["aside"], row["label"]): row["count"] for row in rows.groupBy("aside", "label").count().collect()}
+    share = sum(count for (_, label), count in seen.items() if label) / max(1, sum(seen.values()))
+    if not seen.keys() >= {(False, 0.0), (False, 1.0)}:
+        return ToxicityModel(insults, None, None, share)
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, minInstancesPerNode=5, seed=7).fit(rows.where("not aside"))
-    calibration = IsotonicRegression(featuresCol="score").fit(_tree_scores(rows.where("aside"), trees).select("label", "score"))
-    return ToxicityModel(insults, trees, calibration)
+    held = rows.where("aside") if any(aside for aside, _ in seen) else rows
+    calibration = IsotonicRegression(featuresCol="score").fit(_tree_scores(held, trees).select("label", "score"))
+    return ToxicityModel(insults, trees, calibration, share)
 
 
 def _tree_scores(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
@@ -171,6 +180,8 @@ def _tree_scores(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for every row of ``docs``, from its whole text; null counts as empty."""
+    if model.trees is None:
+        return docs.select("doc_id", F.lit(model.share).alias("score"))
     rows = _tree_scores(_features(docs, model.insults), model.trees).select("doc_id", "score")
     rows = model.calibration.transform(rows)
     # The calibrated steps are flat; a trace of the tree score keeps the order within a step.

@@ -112,3 +112,21 @@ def test_insults_mark_a_text(spark):
     scores = {row.doc_id: row.score for row in score_toxicity(docs, model).collect()}
     assert len(scores) == 602 and all(0 <= score <= 1 for score in scores.values())
     assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i in range(1, 600, 2)]) > 0.95
+
+
+def test_empty_tables_and_missing_labels_have_defined_results(spark, scratch_dir):
+    docs, none = documents(spark, awkward()), documents(spark, awkward()).limit(0)
+    labels = lambda *rows: spark.createDataFrame(rows, "doc_id long, label int")
+    for fit, score in ((fit_quality, score_quality), (fit_toxicity, score_toxicity)):
+        for known, text in ((labels(), docs), (labels((4, None), (None, 1)), docs), (labels((4, 1), (6, 1)), none)):
+            model = fit(text, known)
+            assert all(0 <= row.score <= 1 for row in score(docs, model).collect())
+            assert score(none, model).collect() == []
+    one_sided = score_toxicity(docs, fit_toxicity(docs, labels((4, 0), (6, 0), (10, 0)))).collect()
+    assert len(one_sided) == docs.count() and {row.score for row in one_sided} == {0.0}
+    assert pack_documents(none, rank_file()).collect() == []
+    path = os.path.join(scratch_dir, "archives")
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert read_archives(spark, path).collect() == []
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest_neighbours(vectors, vectors).collect() == []
