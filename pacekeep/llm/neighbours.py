@@ -1,13 +1,15 @@
-"""Approximate nearest neighbours with a forest of sorted hash strings.
-
-Each tree describes a vector by a string of 48 bits, the sides of 48 random planes that it lies on.
-Close vectors share long prefixes, so in the sorted strings of a tree the candidates for a query lie
-next to it.  A query descends to its longest matching prefix and then ascends, one bit at a time in
-all trees, until the prefix covers enough rows; those are compared by their exact cosine.
-
-Trees are cut into subtrees that fit in memory.  Where to cut follows from the counts of the first 12
-bits, a table of fixed size; a subtree that no further bit could split is dealt out in parts, each of which
-sees its queries.  Of rows with the same vector only as many as a result can name are indexed.
+"""Nearest neighbours with a forest of sorted hash strings.
+
+Each tree describes a vector by a string of bits, the sides of random planes that it lies on.  Close
+vectors share long prefixes, so in the sorted strings of a tree the candidates for a query lie next
+to it.  A query ascends in all trees together, towards shorter prefixes and more candidates.  At each
+level the angle to the worst neighbour found so far tells how likely a closer vector has shared a
+prefix of that length in none of the trees; the query stops once that is rarer than the wanted recall
+allows.  A query that would have to ascend near the roots is compared with all vectors instead, so
+recall depends neither on the size of the table nor on how the vectors are spread.
+
+Vectors are dealt out in blocks that fit in memory, each with a whole forest over its vectors, and
+every block sees every query.  Of rows with the same vector only as many as a result can name are indexed.
 """
 
 from __future__ import annotations
@@ -16,29 +18,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekeep.llm.words import mix
 from pacekeep.sources.io import materialize
 
-TREES = 16
-BITS = 48
-CUT_BITS = 12
-SUBTREE_ROWS = 16384
-ENOUGH = 4096
+TREES = 32
+#: Prefix lengths at which a query looks for candidates, ascending.
+LEVELS = (24, 18, 13, 10)
+RECALL = 0.95
+#: Vector components in a block: at most, and at least if that gives up to ``SPREAD`` blocks to work on at once.
+BLOCK = 1 << 23
+SMALL_BLOCK = 1 << 18
+SPREAD = 48
+_GROUP = 64
 
 
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES, enough: int = ENOUGH
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = RECALL) -> DataFrame:
     """The ``k`` rows of ``vectors`` nearest to each row of ``queries`` by cosine, other than itself.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` is a subset of its rows.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, nearest first, ties to the smaller ``vec_id``.
     Rows with a null id, or a vector that is null, zero or holds a null or non-finite component, take no
     part.  Vectors are compared only with vectors of their own length.  Repeated ids count once.
-    More ``trees`` or a larger ``enough`` raise the share of true neighbours found.
+    Each true neighbour is found with a probability of at least ``recall``; 1 compares all vectors.
     """
     vectors, queries = (_valid(rows).dropDuplicates(["vec_id"]) for rows in (vectors, queries))
     copies = Window.partitionBy("high", "low").orderBy("vec_id")
@@ -50,15 +54,19 @@ def nearest_neighbours(
         ),
         "neighbour-rows",
     )
-    heads = rows.mapInArrow(lambda batches: _heads(batches, trees), "tree int, head int").groupBy("tree", "head").count()
-    cuts = _cut(heads.toPandas(), trees)
-    subtree = "vec_id long, embedding array<double>, high long, low long, asked boolean, indexed boolean, hash long, subtree long"
+    size = F.size("embedding")
+    stored, asking = rows.agg(F.sum(size), F.sum(F.when(F.col("asked"), size))).first()
+    blocks = max(-(-(stored or 0) // BLOCK), min(SPREAD, -(-(stored or 0) // SMALL_BLOCK)), 1)
+    parts = max(-(-(asking or 0) // BLOCK), 1)
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    columns = ["vec_id", "embedding", "high", "low", size.alias("size")]
+    indexed = rows.select(*columns, F.lit(False).alias("query"), own(blocks).alias("block"), each(parts).alias("part"))
+    asked = rows.where("asked").select(*columns, F.lit(True).alias("query"), each(blocks).alias("block"), own(parts).alias("part"))
     found = (
-        rows.mapInArrow(lambda batches: _plant(batches, trees, cuts), subtree)
-        .groupBy("subtree")
-        .applyInArrow(lambda table: _search(table, k, enough), "high long, low long, vec_id long, score double")
-        .groupBy("high", "low", "vec_id")
-        .agg(F.max("score").alias("score"))
+        indexed.union(asked)
+        .groupBy("size", "block", "part")
+        .applyInArrow(lambda table: _search(table, k, recall), "high long, low long, vec_id long, score double")
     )
     nearest = Window.partitionBy("high", "low").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
@@ -73,9 +81,10 @@ def nearest_neighbours(
 
 
 def _valid(rows: DataFrame) -> DataFrame:
-    embedding = F.col("embedding").cast("array<double>")
+    kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    embedding = F.col("embedding").cast(f"array<{kind}>")
     usable = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(embedding, lambda x: x != 0)
-    plain = F.transform(embedding, lambda x: x + F.lit(0.0))  # -0.0 and 0.0 are the same component
+    plain = F.transform(embedding, lambda x: x + F.lit(0.0).cast(kind))  # -0.0 and 0.0 are the same component
     return (
         rows.where(F.col("vec_id").isNotNull() & usable)
         .select("vec_id", plain.alias("embedding"))
@@ -83,103 +92,73 @@ def _valid(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of equal vector length as a matrix, with their places."""
-    lengths = np.diff(column.offsets.to_numpy())
-    starts = column.offsets.to_numpy()[:-1]
-    values = column.values.to_numpy(zero_copy_only=False)
-    for length in np.unique(lengths):
-        at = np.flatnonzero(lengths == length)
-        yield at, values[starts[at][:, None] + np.arange(length)]
-
-
-def _hashes(matrix: np.ndarray, tree: int) -> np.ndarray:
-    planes = np.random.default_rng([tree, matrix.shape[1]]).standard_normal((matrix.shape[1], BITS))
-    return (matrix @ planes > 0) @ (np.int64(1) << np.arange(BITS)[::-1])
-
-
-def _heads(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, matrix in _matrix(batch.column("embedding")):
-            for tree in range(trees):
-                heads = (_hashes(matrix, tree) >> (BITS - CUT_BITS)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(heads), tree, np.int32)), pa.array(heads)], ["tree", "head"])
-
-
-def _cut(heads, trees: int) -> np.ndarray:
-    """For each tree and first 12 bits: the node at which to cut, and in how many parts to deal it out."""
-    cuts = np.zeros((trees, 1 << CUT_BITS, 2), np.int64)
-    counts = np.zeros((trees, 1 << CUT_BITS), np.int64)
-    counts[heads["tree"], heads["head"]] = heads["count"]
-    for tree in range(trees):
-        nodes = [(0, 1 << CUT_BITS)]
-        while nodes:
-            begin, end = nodes.pop()
-            rows = int(counts[tree, begin:end].sum())
-            if rows > SUBTREE_ROWS and end - begin > 1:
-                middle = (begin + end) // 2
-                nodes += [(begin, middle), (middle, end)]
-            else:
-                cuts[tree, begin:end] = begin, max(1, -(-rows // SUBTREE_ROWS))
-    return cuts
-
-
-def _plant(batches: Iterator[pa.RecordBatch], trees: int, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each vector once per tree, and each query once per part of its subtree."""
-    for batch in batches:
-        for begin in range(0, batch.num_rows, 1000):
-            part = batch.slice(begin, 1000)
-            ids, asked = part.column("vec_id").to_numpy(), part.column("asked").to_numpy(zero_copy_only=False)
-            for at, matrix in _matrix(part.column("embedding")):
-                for tree in range(trees):
-                    hashes = _hashes(matrix, tree)
-                    node, parts = cuts[tree, hashes >> (BITS - CUT_BITS)].T
-                    own = mix(ids[at].astype(np.uint64)) % parts.astype(np.uint64)
-                    times = np.where(asked[at], parts, 1)
-                    row = np.repeat(np.arange(len(at)), times)
-                    number = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-                    number = np.where(asked[at][row], number, own[row].astype(np.int64))
-                    subtree = ((tree * 4096 + matrix.shape[1] % 4096 << CUT_BITS) + node[row] << 24) + number
-                    out = part.select(["vec_id", "embedding", "high", "low", "asked"]).take(pa.array(at[row]))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            *out.columns,
-                            pa.array(number == own[row].astype(np.int64)),
-                            pa.array(hashes[row]),
-                            pa.array(subtree),
-                        ],
-                        [*out.schema.names, "indexed", "hash", "subtree"],
-                    )
-
-
-def _search(table: pa.Table, k: int, enough: int) -> pa.Table:
-    """Compare the queries of a subtree with the rows under the shortest prefix that covers enough."""
-    table = table.combine_chunks().sort_by("hash")
-    [(_, unit)] = _matrix(table["embedding"].combine_chunks())
-    unit = unit / np.abs(unit).max(axis=1, keepdims=True)  # squares of very large components would overflow
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    indexed = np.flatnonzero(table["indexed"].to_numpy())
-    asked = np.flatnonzero(table["asked"].to_numpy())
-    ids, hashes = table["vec_id"].to_numpy()[indexed], table["hash"].to_numpy()[indexed]
-    high, low = table["high"].to_numpy(), table["low"].to_numpy()
+def _search(table: pa.Table, k: int, recall: float) -> pa.Table:
+    """The best rows of a block for each of its queries."""
+    asking = table["query"]
+    queries, rows = table.filter(asking), table.filter(pc.invert(asking))
     out = [[np.empty(0, np.int64)] * 3 + [np.empty(0)]]
-    for begin in range(0, len(asked), 128) if len(indexed) else ():
-        rows = asked[begin : begin + 128]
-        query = table["hash"].to_numpy()[rows]
-        first, last = np.zeros(len(rows), int), np.zeros(len(rows), int)
-        for depth in range(BITS + 1):  # ascend
-            short = last - first < enough
-            prefix = query[short] >> depth << depth
-            first[short] = np.searchsorted(hashes, prefix)
-            last[short] = np.searchsorted(hashes, prefix + (1 << depth))
-        scores = unit[rows] @ unit[indexed].T
-        place = np.arange(len(indexed))
-        scores[(place < first[:, None]) | (place >= last[:, None])] = -np.inf
-        most = min(4 * (k + 1), len(indexed))
-        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-        for row, near in zip(rows, best, strict=True):
-            score = (unit[indexed[near]] * unit[row]).sum(axis=1)
+    if len(queries) and len(rows):
+        ids, unit, wanted = rows["vec_id"].to_numpy(), _unit(rows), _unit(queries)
+        high, low = queries["high"].to_numpy(), queries["low"].to_numpy()
+        for query, near in _candidates(unit, wanted, k, recall):
+            score = (unit[near] * wanted[query]).sum(axis=1)
             order = np.lexsort((ids[near], -score))[: k + 1]
             repeat = np.full(len(order), 1)
-            out.append([repeat * high[row], repeat * low[row], ids[near][order], score[order]])
+            out.append([repeat * high[query], repeat * low[query], ids[near][order], score[order]])
     return pa.table([pa.array(np.concatenate(column)) for column in zip(*out, strict=True)], ["high", "low", "vec_id", "score"])
+
+
+def _unit(table: pa.Table) -> np.ndarray:
+    values = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
+    values /= np.abs(values).max(axis=1, keepdims=True)  # squares of very large components would overflow
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    return values
+
+
+def _candidates(unit: np.ndarray, wanted: np.ndarray, k: int, recall: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of ``wanted``, rows of ``unit`` among which its nearest are."""
+    most = min(4 * (k + 1), len(unit))
+    left = np.arange(len(wanted))
+    if recall < 1:
+        hashes, own = _hashes(unit), _hashes(wanted)
+        order = np.argsort(hashes, axis=1)
+        hashes = np.take_along_axis(hashes, order, axis=1)
+        for level in LEVELS:  # ascend
+            shift = LEVELS[0] - level
+            prefix = own[:, left] >> shift << shift
+            first = np.stack([np.searchsorted(*tree) for tree in zip(hashes, prefix, strict=True)])
+            last = np.stack([np.searchsorted(*tree) for tree in zip(hashes, prefix + (1 << shift), strict=True)])
+            # A vector at this cosine or above is in some tree's range with the wanted probability.
+            assured = np.cos(np.pi * (1 - (1 - (1 - recall) ** (1 / TREES)) ** (1 / level)))
+            stay = np.ones(len(left), bool)
+            for i in np.flatnonzero((last - first).sum(axis=0) > k):
+                near = np.unique(np.concatenate([order[tree, first[tree, i] : last[tree, i]] for tree in range(TREES)]))
+                if len(near) > k:
+                    score = unit[near] @ wanted[left[i]]
+                    best = np.argpartition(-score, k)
+                    if score[best[k]] >= assured:
+                        stay[i] = False
+                        yield left[i], near
+            left = left[stay]
+    # Only groups of rows with the highest maxima can hold the best rows.
+    groups = -(-len(unit) // _GROUP)
+    padded = np.zeros((groups * _GROUP, unit.shape[1]))
+    padded[: len(unit)] = unit
+    for begin in range(0, len(left), 32):
+        part = left[begin : begin + 32]
+        scores = wanted[part] @ padded.T
+        scores[:, len(unit) :] = -np.inf
+        scores = scores.reshape(len(part), groups, _GROUP)
+        few = min(most, groups)
+        top = np.argpartition(-scores.max(axis=2), few - 1, axis=1)[:, :few]
+        places = (top[:, :, None] * _GROUP + np.arange(_GROUP)).reshape(len(part), -1)
+        scores = np.take_along_axis(scores, top[:, :, None], axis=1).reshape(len(part), -1)
+        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+        yield from zip(part, np.take_along_axis(places, best, axis=1), strict=True)
+
+
+def _hashes(unit: np.ndarray) -> np.ndarray:
+    """The hash string of every vector in every tree, as whole numbers."""
+    bits = LEVELS[0]
+    planes = np.random.default_rng(unit.shape[1]).standard_normal((TREES, unit.shape[1], bits))
+    return np.stack([(unit @ tree > 0) @ (1 << np.arange(bits)[::-1]) for tree in planes])

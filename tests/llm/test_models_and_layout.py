@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -80,6 +81,23 @@ def test_neighbours_equal_a_full_search_on_small_tables(spark):
         assert np.allclose([value for _, _, value in own], score[order], atol=1e-12)
 
 
+@pytest.mark.parametrize("spread", [1.0, 0.05])
+def test_neighbours_are_found_in_large_tables(spark, spread):
+    draw = np.random.default_rng(4)
+    centres = draw.standard_normal((3000, 64)) * (spread < 1)
+    vectors = (centres[np.arange(300000) % 3000] + spread * draw.standard_normal((300000, 64))).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 64).cast(pa.list_(pa.float32()))})
+    rows = spark.createDataFrame(table)
+    found = nearest_neighbours(rows, rows.where("vec_id % 2000 = 0")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query in range(0, len(vectors), 2000):
+        score = unit @ unit[query]
+        score[query] = -1
+        hits += len(set(np.argsort(-score)[:5]) & {row.vec_id for row in found if row.query_id == query})
+    assert len(found) == 750 and hits >= 0.9 * 750
+
+
 def _folds(spark, spoil):
     """Made-up texts, every third of them spoiled; even ids teach, odd ids test."""
     draw = random.Random(5)
