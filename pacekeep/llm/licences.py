@@ -3,11 +3,15 @@
 Copies of a licence differ in case, punctuation, line breaks, the copyright line and a few spellings.
 With those normalised, a copy has the digest of the known text, and an equality join finds it.  A text is
 looked up as a whole and line by line, since documents often carry a one-line notice.
+
+Copies also come with another title or none, and without the advice that follows the terms.  Each known
+text has a digest for every such form.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +30,11 @@ EQUIVALENT = {
     "non infringement": "noninfringement",
     "http": "https",
 }
+#: Where the terms of a licence end and advice on its use begins.
+_END = "END OF TERMS AND CONDITIONS"
+#: The publisher of the GNU licences has moved; copies name any of its addresses.
+_ADDRESS = r"\b(?:51 franklin|59 temple|675 mass)[a-z0-9 ]{1,50}? usa\b ?"
+_NOTICES = ("Licensed under the {}", "Released under the {}", "Distributed under the {}", "This work is licensed under the {}")
 
 
 def normalised(text: Column) -> Column:
@@ -34,13 +43,13 @@ def normalised(text: Column) -> Column:
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         text = F.regexp_replace(text, rf"\b{spelling}(?=s?\b)", usual)
-    return text
+    return F.trim(F.regexp_replace(text, _ADDRESS, ""))
 
 
 def telling_words(texts: list[str]) -> list[str]:
     """A few words of which every known text has at least one, so that a text without any is no licence."""
     spelled = {word for pair in EQUIVALENT.items() for spelling in pair for word in spelling.split()}
-    left = [{word for word in text.split() if len(word) > 3 and not any(x in word for x in spelled)} or set(text.split()) for text in texts]
+    left = [{word for word in text.split() if len(word) > 3 and not {word, word.removesuffix("s")} & spelled} or set(text.split()) for text in texts]
     words = []
     while left:
         counts = Counter(word for text in left for word in text)
@@ -50,12 +59,39 @@ def telling_words(texts: list[str]) -> list[str]:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The texts and one-line notices that come with this library: ``licence``, ``text``."""
-    rows = [(file.stem, file.read_text()) for file in sorted(_TEXTS.glob("*.txt"))]
-    rows += [tuple(line.split("\t")) for line in (_TEXTS / "notices.tsv").read_text().splitlines()]
+    """The texts, in all their forms, and one-line notices that come with this library: ``licence``, ``text``."""
+    titles = defaultdict(list)
+    for licence, title in _pairs("titles.tsv"):
+        titles[licence].append(title)
+    rows = _pairs("notices.tsv")
+    for file in sorted(_TEXTS.glob("*.txt")):
+        licence = file.stem.split("_")[0]
+        rows += [(licence, text) for text in _forms(file.read_text(), titles[licence])]
+    for licence in sorted({licence for licence, _ in rows}):
+        gnu = ("-only", "-or-later") if re.match("A?L?GPL|GFDL", licence) else ()
+        rows += [(licence, f"SPDX-License-Identifier: {licence}{ending}") for ending in ("", *gnu)]
+        # "BSD License" may head a text but does not tell which of them a notice means.
+        named = [title.removeprefix("The ") for title in titles[licence] if re.search(r"\d", title) or not re.search(r"\d", licence)]
+        rows += [(licence, notice.format(title)) for title in named for notice in _NOTICES]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
+def _pairs(name: str) -> list[tuple[str, ...]]:
+    return [tuple(line.split("\t")) for line in (_TEXTS / name).read_text().splitlines()]
+
+
+def _forms(text: str, titles: list[str]) -> list[str]:
+    """A licence text under each title and none, with and without what follows its terms."""
+    for title in sorted(titles, key=len, reverse=True):
+        own = re.match(r"\W*" + r"\W+".join(re.findall(r"\w+", title)) + r"\b", text, re.IGNORECASE)
+        if own:
+            text = text[own.end() :]
+            break
+    terms, end, _ = text.partition(_END)
+    bodies = dict.fromkeys((text, terms + end, terms))
+    return [f"{title}\n{body}" for body in bodies for title in ("", *titles)]
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Licences of ``known`` (``licence``, ``text``) that ``docs`` (``doc_id``, ``text``) hold.
 

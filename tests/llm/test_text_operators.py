@@ -1,8 +1,10 @@
 import hashlib
 import re
+from pathlib import Path
 
 import pytest
 
+from pacekeep.llm import licences
 from pacekeep.llm.decontamination import drop_contaminated, find_benchmark_passages
 from pacekeep.llm.licences import find_licences, known_licences
 from pacekeep.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -144,6 +146,23 @@ def test_licences_are_recognised_in_other_spellings(spark):
     assert {row for row in found if row[0] != 1} == {(2, "MIT", False, 1)}
 
 
+def test_whole_licences_are_recognised_with_and_without_title(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    texts = {file.stem.split("_")[0]: file.read_text() for file in sorted(folder.glob("*.txt"), reverse=True)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    cases = list(texts.items())
+    cases += [
+        ("MIT", texts["MIT"].replace("MIT License\n", "", 1)), ("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"]),
+        ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]), ("GPL-3.0", texts["GPL-3.0"].split("Version 3, 29 June 2007", 1)[1]),
+        ("GPL-2.0", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+    ]
+    found = find_licences(documents(spark, [(i, text) for i, (_, text) in enumerate(cases)]), known_licences(spark)).collect()
+    assert sorted((row.doc_id, row.licence) for row in found if row.whole_text) == [(i, licence) for i, (licence, _) in enumerate(cases)]
+    notices = [(i, f"{prose(i, 9)}\n# SPDX-License-Identifier: {licence}\n{prose(i, 5)}") for i, licence in enumerate(texts)]
+    found = find_licences(documents(spark, notices), known_licences(spark)).collect()
+    assert sorted((row.doc_id, row.licence, row.n_lines) for row in found) == [(i, licence, 1) for i, licence in enumerate(texts)]
+
+
 @pytest.mark.parametrize(
     "operator", [remove_repeats, near_duplicates, summarise_personal_data, mask_personal_data, drop_near_duplicates]
 )
