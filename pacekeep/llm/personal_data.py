@@ -1,13 +1,13 @@
 """Find and mask personal data, with DataFrame functions only.
 
-E-mail and IP addresses, card and phone numbers have known forms.  Keys and account numbers often have
-none, but the text in front of them gives them away.  Those patterns are not listed by hand:
+E-mail and IP addresses, card and phone numbers have known forms.  Keys, account numbers and local phone
+numbers often have none, but the text in front of them gives them away.  Those patterns are not listed by hand:
 
-1. Values of a telling form (card numbers, hashes of usual lengths) are the seeds.
-2. The text in front of a value, such as ``token = "``, is a pattern.
-3. Patterns and values form a graph.  A pattern scores as its values do on average, a value as its best
-   pattern, and the scores are passed on for a few rounds.
-4. Every value behind a pattern of high confidence is reported, whatever its own form.
+1. Values of a telling form (valid addresses, card and phone numbers, hashes of usual lengths) are the seeds.
+2. The text in front of a value, such as ``token = "`` or ``Phone: ``, is a pattern.
+3. Patterns and values form a graph.  For each kind of seed, a pattern scores as its values do on average, a
+   value as its best pattern, and the scores are passed on for a few rounds.
+4. Every value behind a pattern of high confidence is reported under the pattern's kind, whatever its own form.
 
 Each match's offset follows from the lengths of the gaps and matches before it.
 """
@@ -25,10 +25,14 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_/+=.@-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{8,}+",
+    "secret": r"(?<![A-Za-z0-9_/+=.@-])(?:"
+    r"[A-Za-z0-9._%+-]++@[A-Za-z0-9_-]++"  # an address without a domain
+    r"|(?=[0-9A-Fa-f:]*+(?![0-9A-Za-z_/+=-]))(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+"  # groups of an IPv6 address
+    r"|(?=[0-9 ().-]{7})\(?[0-9]++\)?+(?:[ .-]{0,2}+\(?+[0-9]++\)?+)++(?![A-Za-z0-9_/+=@-])"  # groups of digits
+    r"|(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{8,}+)",
 }
 #: A text without this has no match that could be valid.
-_NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9 -]{12}", "phone": r"\+[0-9]", "secret": "[:=#\"'][^\\p{L}\n]{0,8}[A-Za-z0-9_/+=-]{8}"}
+_NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9 -]{12}", "phone": r"\+[0-9]", "secret": "[:=#\"'][^\\p{L}\n]{0,8}(?:[A-Za-z0-9_/+=-]{8}|[0-9:]|[A-Za-z0-9._%+-]++[@:])"}
 BASE = ("email", "ip", "card", "phone")
 SEED_FORM = r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 ROUNDS = 3
@@ -37,10 +41,11 @@ _LABEL = r"(\p{L}+[^\p{L}\n]*[:=#\"'][^\p{L}\n]*)$"
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """Spans of personal data in ``text``: ``high``, ``low`` (the row's key), ``kind``, ``start``, ``end``.
+    """Spans of personal data in ``text``: ``high``, ``low`` (the row's key), ``kind``, ``start``, ``end``, ``learned``.
 
     Offsets count code points and ``end`` is exclusive.  Matches of the four base kinds are the leftmost
     ones that do not overlap within a kind; those that fail its check are dropped without another try.
+    ``learned`` spans were found by the text before them and may be of any kind.
     """
     matches = materialize(
         _keyed(docs)
@@ -64,25 +69,24 @@ def find_spans(docs: DataFrame) -> DataFrame:
         Window.partitionBy("high", "low").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     )
     spans = materialize(spans.withColumn("inside", inside), "personal-spans")
-    base = spans.where(F.col("kind").isin(*BASE)).select("high", "low", "kind", "start", "end")
-    candidates = spans.where("kind = 'secret' and label != '' and coalesce(inside, 0) <= start")
-    return base.union(_discovered(candidates))
+    base = spans.where(F.col("kind").isin(*BASE)).select("high", "low", "kind", "start", "end", F.lit(False).alias("learned"))
+    return base.union(_discovered(spans.where((F.col("label") != "") & (F.col("kind").isin(*BASE) | (F.coalesce("inside", F.lit(0)) <= F.col("start"))))))
 
 
 def summarise_personal_data(docs: DataFrame) -> DataFrame:
     """Counts and places of personal data in every row of ``docs``.
 
     Returns ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base`` and ``spans``.  The last two list
-    ``kind:start:end`` joined by commas, ordered by start and then kind; ``base`` has the four counted kinds
-    only.  Null and empty texts have none.  Repeated rows each get their result; other columns
+    ``kind:start:end`` joined by commas, ordered by start and then kind; ``base`` and the counts have values of
+    the four known forms only, ``spans`` also those that the text before them reveals.  Null and empty texts have none.  Repeated rows each get their result; other columns
     are ignored.
     """
     order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     name = F.concat_ws(":", "kind", "start", "end")
-    listed = F.collect_list(F.struct("start", order.alias("order"), "end", name.alias("name")))
+    listed = F.collect_list(F.struct("start", order.alias("order"), "end", name.alias("name"), "learned"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda span: span["name"]), ",")
     spans = find_spans(docs).groupBy("high", "low").agg(
-        F.sort_array(listed).alias("all"), *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in BASE]
+        F.sort_array(listed).alias("all"), *[F.count_if((F.col("kind") == kind) & ~F.col("learned")).alias(f"n_{kind}") for kind in BASE]
     )
     return (
         _keyed(docs)
@@ -91,7 +95,7 @@ def summarise_personal_data(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             *[F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in BASE],
-            F.coalesce(joined(F.filter("all", lambda span: span["order"] <= len(BASE))), F.lit("")).alias("base"),
+            F.coalesce(joined(F.filter("all", lambda span: ~span["learned"])), F.lit("")).alias("base"),
             F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"),
         )
     )
@@ -142,7 +146,7 @@ def _matches(kind: str) -> Column:
     """All matches of a kind in order, each with the length of the gap before it."""
     gaps = F.split("text", PATTERNS[kind], -1)
     found = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
-    label = lambda gap: F.regexp_extract(F.lower(F.right(gap, F.lit(40))), _LABEL, 1) if kind == "secret" else F.lit("")
+    label = lambda gap: F.regexp_extract(F.lower(F.right(gap, F.lit(40))), _LABEL, 1)
     rows = F.transform(
         F.arrays_zip(found.alias("match"), gaps.alias("gap")),
         lambda pair, i: F.struct(
@@ -157,25 +161,30 @@ def _matches(kind: str) -> Column:
     return F.when(F.col("text").rlike(_NEEDED[kind]), rows).otherwise(F.array().cast("array<struct<kind:string,number:int,gap:bigint,match:string,label:string>>"))
 
 
-def _discovered(candidates: DataFrame) -> DataFrame:
-    """Candidates behind a pattern whose values mostly are, or behave like, seeds."""
-    candidates = candidates.withColumnRenamed("label", "pattern")
-    edges = materialize(candidates.groupBy("pattern", "match").agg(F.count("*").alias("seen")), "personal-graph")
-    values = edges.select("match", F.col("match").rlike(SEED_FORM).cast("double").alias("value_score")).distinct()
+def _discovered(spans: DataFrame) -> DataFrame:
+    """Values of no known form behind a pattern whose values mostly are, or behave like, seeds of one kind."""
+    spans = spans.withColumnRenamed("label", "pattern")
+    seed = F.when(F.col("kind") != "secret", F.col("kind")).when(F.col("match").rlike(SEED_FORM), "secret")
+    edges = materialize(spans.select("pattern", "match", seed.alias("kind")).distinct(), "personal-graph")
+    values = edges.where("kind is not null").select("match", "kind", F.lit(1.0).alias("score")).distinct()
+    edges = edges.select("pattern", "match").distinct()
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     for _ in range(ROUNDS):
         patterns = (
             edges.join(values, "match")
-            .groupBy("pattern")
-            .agg((F.sum("value_score") / (F.count("*") + 1)).alias("pattern_score"))
+            .groupBy("pattern", "kind")
+            .agg(F.sum("score").alias("total"))
+            .join(sizes, "pattern")
+            .select("pattern", "kind", (F.col("total") / (F.col("size") + 1)).alias("score"))
         )
-        best = edges.join(patterns, "pattern").groupBy("match").agg(F.max("pattern_score").alias("passed"))
-        values = materialize(
-            values.join(best, "match").select("match", F.greatest("value_score", "passed").alias("value_score")), "personal-values"
-        )
-    trusted = patterns.where(F.col("pattern_score") >= CONFIDENT).select("pattern")
-    seeds = F.col("match").rlike(SEED_FORM)
+        patterns = materialize(patterns, "personal-patterns")
+        passed = edges.join(patterns, "pattern").select("match", "kind", "score")
+        values = materialize(values.union(passed).groupBy("match", "kind").agg(F.max("score").alias("score")), "personal-values")
+    trusted = patterns.where(F.col("score") >= CONFIDENT).groupBy("pattern").agg(F.max(F.struct("score", "kind"))["kind"].alias("trusted"))
     return (
-        candidates.join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
-        .where(F.coalesce("trusted", F.lit(False)) | seeds)
-        .select("high", "low", "kind", "start", "end")
+        spans.where("kind = 'secret'")
+        .join(trusted, "pattern", "left")
+        .withColumn("kind", F.when(F.col("match").rlike(SEED_FORM), "secret").otherwise(F.col("trusted")))
+        .where("kind is not null")
+        .select("high", "low", "kind", "start", "end", F.lit(True).alias("learned"))
     )

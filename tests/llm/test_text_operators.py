@@ -117,6 +117,22 @@ def test_context_reveals_identifiers_of_unknown_form(spark):
     assert masked[12] == f'{prose(12, 9)} token = "<SECRET>" {prose(12, 5)}'
 
 
+def test_context_of_every_kind_reveals_values_of_unknown_form(spark):
+    # Made-up addresses and numbers; the card numbers pass the Luhn check, the last value of each kind has no valid form.
+    cards = ["4539578763621486", "4111111111111111", "5555555555554444", "4012888888881881", "378282246310005", "6011111111111117"]
+    values = {
+        "Phone: ": [f"+1 555 010 99{i}0" for i in range(6)] + ["555-123-4567", "(555) 123-4568"],
+        "Card: ": [*cards, "4539 5787 6362 1487"],
+        "Mail = ": [f"some{i}@example.org" for i in range(6)] + ["root@localhost"],
+        "Address: ": [f"10.0.0.{i}" for i in range(6)] + ["fe80::1ff:fe23:4567:890a"],
+    }
+    kinds = dict(zip(values, ("PHONE", "CARD", "EMAIL", "IP"), strict=True))
+    rows = [(label, value) for label, own in values.items() for value in own]
+    docs = documents(spark, [(i, f"{prose(i, 9)} {label}{value} {prose(i, 5)}") for i, (label, value) in enumerate(rows)])
+    masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect()}
+    assert masked == {i: f"{prose(i, 9)} {label}<{kinds[label]}> {prose(i, 5)}" for i, (label, _) in enumerate(rows)}
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark):
     items = {1: prose(21, 30), 2: prose(22, 12), 3: "two words", 4: None}
     changed = items[1].split()
