@@ -23,6 +23,9 @@ from pacekeep.sources.io import materialize
 
 #: 1: the word counts, 0: any word may stand here.
 MASKS = ("11111", "1101011", "11001101", "101100011")
+#: Items under ``SHORT`` words with a changed word may hold none of those masks, but hold one of these.
+LIGHT_MASKS = ("1111", "10111", "11011", "11101")
+SHORT = 8
 WINDOW = 20
 PERCENT = 80
 FILTER_BITS = 22
@@ -43,9 +46,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeds = materialize(
         benchmark.where("item_id is not null")
         .select(F.col("item_id").alias("id"), F.col("text").cast("binary").alias("text"))
-        .mapInArrow(lambda batches: _seeds(batches, None), _SEED_SCHEMA),
+        .mapInArrow(lambda batches: _seeds(batches, None, MASKS + LIGHT_MASKS), _SEED_SCHEMA),
         "benchmark-seeds",
     )
+    masks = MASKS if seeds.where(F.col("length") < SHORT).isEmpty() else MASKS + LIGHT_MASKS
     # At most 2 ** FILTER_BITS distinct values, however large the benchmark is.
     slots = F.pmod("seed", F.lit(1 << FILTER_BITS)).cast("int")
     marked = np.zeros(1 << FILTER_BITS, bool)
@@ -54,7 +58,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = (
         docs.where("doc_id is not null")
         .select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-        .mapInArrow(lambda batches: _seeds(batches, known), _SEED_SCHEMA)
+        .mapInArrow(lambda batches: _seeds(batches, known, masks), _SEED_SCHEMA)
     )
     hits = hits.select(F.col("id").alias("doc_id"), "seed", F.col("at").alias("doc_at"), F.col("around").alias("doc_around"))
     seeds = seeds.select(F.col("id").alias("item_id"), "seed", F.col("length").alias("item_length"), F.col("around").alias("item_around"))
@@ -76,15 +80,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 _SEED_SCHEMA = "id long, seed long, at int, length int, around array<long>"
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    """Each seed with the words around it; of documents, only seeds that the filter ``known`` has."""
+def _seeds(batches: Iterator[pa.RecordBatch], known, masks: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Each seed with the words around it; of documents, only seeds that the filter ``known`` has.
+
+    Without a filter the texts are benchmark items: those under five words have no seeds, and light masks
+    apply to short ones only.
+    """
     known = None if known is None else np.unpackbits(known.value).view(bool)
     for batch in small_batches(batches, "text"):
         words = words_of(batch.column("text"), lower=True)
         hashes = words.hashes
         owner = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
         seeds, places = [], []
-        for number, mask in enumerate(MASKS):
+        for number, mask in enumerate(masks):
             count = max(0, len(hashes) - len(mask) + 1)
             seed = np.full(count, number, np.uint64)
             for i, used in enumerate(mask):
@@ -93,7 +101,10 @@ def _seeds(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]
                     seed ^= seed >> np.uint64(29)
             seed = mix(seed)
             place = np.flatnonzero(owner[:count] == owner[len(mask) - 1 :][:count]) if count else np.zeros(0, int)
-            if known is not None:
+            if known is None:
+                length = np.diff(words.first)[owner[place]]
+                place = place[(length >= len(MASKS[0])) & ((length < SHORT) | (mask in MASKS))]
+            else:
                 place = place[known[(seed[place] & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]]
             seeds.append(seed[place])
             places.append(place)

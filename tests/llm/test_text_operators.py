@@ -150,6 +150,18 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_passages_are_found_with_any_word_changed(spark):
+    items = {length: prose(50 + length, length).split() for length in (4, 5, 6, 7, 8)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    texts = {}
+    for length, item in items.items():
+        for changed in range(length):
+            own = [*item[:changed], "xyzzy", *item[changed + 1 :]]
+            texts[10 * length + changed] = f"{prose(length, 20)} {' '.join(own)} {prose(changed, 20)}"
+    found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(doc, doc // 10) for doc in texts if doc >= 50}
+
+
 def test_licences_are_recognised_in_other_spellings(spark):
     known = known_licences(spark)
     mit = known.where("licence = 'MIT' and text like '%Permission%'").first().text
