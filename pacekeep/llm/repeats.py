@@ -1,15 +1,14 @@
 """Remove long word sequences that an earlier document already holds.
 
-The suffixes of all texts form a tree: documents that share a passage share the branch its words
-spell.  The tree is built only where it can branch deep enough to matter.
+Every run of ``length`` words is named by a hash, and runs with equal names are grouped.  Only runs that
+can have an equal elsewhere are shuffled.
 
-1. Each suffix of ``length`` words is dealt to a group by a short word run inside it, the run with
-   the smallest hash, so that equal suffixes always meet.  Groups seen in one document only
-   hold no repeat and go no further.
-2. Suffixes in the other groups are followed down to their full ``length``.  A node at that depth
-   which several documents reach is a repeat; all of them but the smallest lose it.
+1. Each run is dealt to a group by a short word run inside it, the one with the smallest hash, so that
+   equal runs always meet.  Groups seen in one document only hold no repeat and go no further.
+2. In the other groups, runs are compared by their names.  A name which several documents hold is a
+   repeat; all of them but the smallest lose it.
 
-Groups and nodes are rows keyed by hashes and are aggregated before they are shuffled, so a
+Groups (``branch``) and names (``node``) are rows keyed by hashes and are aggregated before they are shuffled, so a
 passage in a third of all documents costs one row per task.  Exact copies of a whole text are
 settled first, by a digest.
 """
