@@ -14,9 +14,11 @@ from pacekeep.llm.near_duplicates import near_duplicates
 from pacekeep.llm.neighbours import nearest_neighbours
 from pacekeep.llm.packing import pack_documents
 from pacekeep.llm.personal_data import summarise_personal_data
+from pacekeep.llm.pieces import decode_pieces, encode_pieces
 from pacekeep.llm.quality import ACCEPT, AttentionModel, fit_quality, score_quality
 from pacekeep.llm.repeats import remove_repeats
 from pacekeep.llm.toxicity import fit_toxicity, score_toxicity
+from pacekeep.llm.whitening import whiten
 from pacekeep.sources.io import read_table, shared_dir
 
 
@@ -25,6 +27,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def fold(parts: int) -> Column:
     """A document's cross-validation fold, from its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
@@ -93,3 +100,20 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they give back."""
+    model = piece_model()
+    texts = decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model)
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector on the four widest directions of all, scaled to unit variance."""
+    return whiten(read_table(spark, sf_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
