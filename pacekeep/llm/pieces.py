@@ -11,8 +11,9 @@ So the work grows with the length of the text, also for texts without a space.
 from __future__ import annotations
 
 import functools
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -53,19 +54,23 @@ class MergeEncoder:
             raise ValueError("models with unused pieces are not supported")
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self._ids = {model.id_to_piece(i): i for i in plain}
+        self._codes = {piece: i.to_bytes(4, "little") for piece, i in self._ids.items()}
         self._scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
-        self._bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if model.unk_id() in self._bytes:
+        spare = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if model.unk_id() in spare:
             raise ValueError("models without pieces for single bytes are not supported")
+        self._bytes = [i.to_bytes(4, "little") for i in spare]
         self._automaton = ahocorasick.Automaton()
+        self._shorter: dict[str, str] = {}  # the longest piece that a longer one begins with
         for piece in self._ids:
-            self._automaton.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self._automaton.add_word(piece, (len(piece) - 1, piece))
+                starts = (piece[:size] for size in range(len(piece) - 1, 0, -1))
+                self._shorter[piece] = next(start for start in starts if len(start) == 1 or start in self._ids)
         self._automaton.make_automaton()
-        # Merges never cross from a word into the space after it unless some piece does.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
-        self._parts = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self._parts = _independent_parts(self._ids)
         self._known: dict[str, bytes] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._after: dict[str, dict[str, str]] = {}  # by the piece before: see _longest_after
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
@@ -74,6 +79,7 @@ class MergeEncoder:
         if None in found:
             if len(self._known) > _REMEMBERED:
                 self._known.clear()
+                self._after.clear()
             for i, ids in enumerate(found):
                 if ids is None:
                     part = parts[i]
@@ -83,65 +89,84 @@ class MergeEncoder:
         return b"".join(found)
 
     def _encode_part(self, text: str) -> bytes:
-        ids = []
-        for piece in self.split(text):
-            known = self._ids.get(piece)
-            ids += [self._bytes[byte] for byte in piece.encode()] if known is None else [known]
-        return np.array(ids, "<i4").tobytes()
+        pieces = self.split(text)
+        codes = [self._codes.get(piece) or b"".join(self._bytes[byte] for byte in piece.encode()) for piece in pieces]
+        return b"".join(codes)
 
     def split(self, text: str) -> list[str]:
         """The pieces, or single unknown characters, that merging makes of ``text``."""
-        size, compatible = len(text), self._pairs.get
-        longest = [1] * size  # piece to try next at each position
-        for last, length in self._automaton.iter(text):
-            longest[last - length + 1] = length
+        options: list[str | None] = list(text)  # piece to try next at each position
+        for last, (back, piece) in self._automaton.iter(text):
+            options[last - back] = piece
+        size, shorter = len(text), self._shorter.get
         failed = bytearray(size + 1)
         pieces, before, at = [], "", 0
         while at < size:
-            length = longest[at]
-            while length:
-                piece = text[at : at + length]
-                length -= 1
-                if (length == 0 or piece in self._ids) and not failed[at + length + 1]:
-                    fits = compatible((before, piece))
-                    if self._compatible(before, piece) if fits is None else fits:
-                        break
+            piece = options[at]
+            after = self._after.get(before) or self._after.setdefault(before, {})
+            while piece:
+                fitting = after.get(piece)
+                piece = self._longest_after(before, piece) if fitting is None else fitting
+                if piece and not failed[at + len(piece)]:
+                    break
+                piece = shorter(piece)
             else:
                 failed[at] = 1
-                at -= len(pieces.pop())
+                last = pieces.pop()
+                at -= len(last)
+                options[at] = shorter(last)
                 before = pieces[-1] if pieces else ""
                 continue
-            longest[at] = length
             at += len(piece)
             before = piece
             pieces.append(piece)
         return pieces
 
-    def _compatible(self, left: str, right: str) -> bool:
-        if len(self._pairs) > _REMEMBERED:
-            self._pairs.clear()
-        known = self._pairs[left, right] = self._stay_apart(left, right)
-        return known
+    def _longest_after(self, before: str, piece: str) -> str:
+        """The longest piece that ``piece`` begins with and that can follow ``before``; empty if none can."""
+        after = self._after[before]
+        if piece not in after:
+            shorter = self._shorter.get(piece)
+            fits = self._stay_apart(before, piece)
+            after[piece] = piece if fits else self._longest_after(before, shorter) if shorter else ""
+        return after[piece]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both texts together gives exactly these two."""
-        score, border = self._scores.get, len(left)
-        parts = list(left + right)
+        score, none, border = self._scores.get, -math.inf, len(left)
+        parts = [*left, *right]
         ends = list(range(1, len(parts) + 1))
-        joins = [score(a + b) for a, b in zip(parts, parts[1:])]
-        while True:
-            best = max((join for join in joins if join is not None), default=None)
-            if best is None:
-                return len(parts) == (2 if left else 1)
+        joins = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joins and (best := max(joins)) != none:
             i = joins.index(best)
             if ends[i] == border:
                 return False
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del ends[i], joins[i]
             if i:
-                joins[i - 1] = score(parts[i - 1] + parts[i])
+                joins[i - 1] = score(parts[i - 1] + parts[i], none)
             if i < len(joins):
-                joins[i] = score(parts[i] + parts[i + 1])
+                joins[i] = score(parts[i] + parts[i + 1], none)
+        return len(parts) == (2 if left else 1)
+
+
+def _independent_parts(pieces: Iterable[str]) -> re.Pattern:
+    """A pattern for parts of a text that merging never joins, each with the spaces before it.
+
+    Letters of two alphabets, or a letter and a full stop, never merge if no piece holds both, also not
+    by way of other characters.
+    """
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        characters = set(piece.lstrip(SPACE))
+        if SPACE in characters:  # a piece reaches from a word into the next one
+            return re.compile("(?s).+")
+        if len(piece.lstrip(SPACE)) > 1:
+            joined = characters.union(*(group.get(c, ()) for c in characters))
+            group.update(dict.fromkeys(joined, joined))
+    groups = {id(characters): characters for characters in group.values()}.values()
+    runs = [f"[{re.escape(''.join(sorted(characters)))}]+" for characters in sorted(groups, key=len, reverse=True)]
+    return re.compile(f"(?s){SPACE}*(?:{'|'.join([*runs, f'[^{SPACE}]'])})|{SPACE}+")
 
 
 @functools.cache
