@@ -59,6 +59,20 @@ def typed_activities(versions: DataFrame, keep_sync: bool = True) -> DataFrame:
     return type_activities(versions.select("activity_id", "p.*"), keep_sync=keep_sync)
 
 
+def fingerprints(rows: DataFrame, source: str, columns: tuple[str, ...], by: str = "athlete_id") -> DataFrame:
+    """What ``source`` holds for each ``by``, in a few numbers: ``source, by, rows, low, high``.
+
+    Equal rows in any order give equal numbers; another number of copies, or any other value in
+    ``columns``, changes them.  Hashes are summed in halves, so no sum overflows.
+    """
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+    return rows.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(digest.bitwiseAND(0xFFFFFFFF)).alias("low"),
+        F.sum(F.shiftright(digest, 32)).alias("high"),
+    ).select(F.lit(source).alias("source"), by, "rows", "low", "high")
+
+
 class VersionedTable:
     """A table under ``root`` whose versions are made current by commit records."""
 

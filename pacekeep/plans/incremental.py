@@ -1,25 +1,29 @@
-"""Incremental refresh: rebuild marts only for athletes with new syncs since the last run.
-
-State lives under a folder: one ``VersionedTable`` per mart plus a watermark
-table whose commit records hold the latest ``synced_at`` already processed.
-A run finds athletes who hold or held activities synced after the watermark, recomputes
-their marts from their own rows only, swaps those athletes' rows in each
-mart (other athletes' rows are carried over untouched) and commits the new
-watermark last.  A stop before that commit leaves the old watermark, so the
-next run redoes the same athletes and reaches the same tables.
+"""Incremental refresh: rebuild marts only for athletes whose exports changed since the last run.
+
+Laps carry a sync time, so new ones are found by a watermark.  The other exports have none: for these
+the last run's fingerprint of each athlete's rows is compared with the present one, which also finds
+corrected and removed rows.
+
+State lives under a folder: one ``VersionedTable`` per mart, the watermark, the fingerprints, and the
+athletes of a run under way.  A run recomputes the marts of changed athletes from their own rows only,
+swaps those athletes' rows in each mart (other athletes' rows are carried over untouched) and commits
+fingerprints and watermark last.  A stop before that leaves the old ones, and the athletes of the
+stopped run are taken up again, so the next run reaches the same tables.
 """
 
 from __future__ import annotations
 
 import os
-from functools import cached_property
+import uuid
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeep.operators import calendar, staging
-from pacekeep.operators.history import VersionedTable
+from pacekeep.operators.history import VersionedTable, fingerprints
 from pacekeep.plans.inputs import Inputs
+from pacekeep.sources.io import materialize, shared_dir, temporary_stages
 
 REFRESHED_MARTS = ("fct_runs", "fct_training_load_daily", "fct_daily_nutrition", "mart_weekly_summary")
 
@@ -64,37 +68,68 @@ def _marts(i: Inputs) -> dict[str, DataFrame]:
     }
 
 
+#: Exports without a sync time, with the columns that tell whether an athlete's marts are out of date.
+#: A sample is known by its activity and second.
+FINGERPRINTED = {
+    "intake_log": ("entry_date", "day_type", "protein", "carbs", "fat", "calories", "maintenance_calories"),
+    "intake_targets": None,
+    "km_split_rows": None,
+    "sensor_samples": ("activity_id", "time"),
+}
+
+
+def current_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """One row per export and athlete, see ``history.fingerprints``; all columns count where none are named."""
+    i = Inputs(spark, root)
+    parts = []
+    for name, columns in FINGERPRINTED.items():
+        rows = i.raw(name)
+        parts.append(fingerprints(rows, name, columns or tuple(rows.columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def refresh_marts(spark: SparkSession, root: str, state_root: str, as_of=None) -> dict[str, int]:
     """One incremental run over the exports in ``root``; returns the athletes refreshed.
 
-    ``as_of`` (a timestamp) replays the export as it stood at that time.
+    ``as_of`` (a timestamp) replays the lap export as it stood at that time.
     """
-    watermark = VersionedTable(spark, os.path.join(state_root, "_watermark"))
-    _, last, _ = watermark.head()
+    state = {name: VersionedTable(spark, os.path.join(state_root, f"_{name}")) for name in ("watermark", "fingerprints", "running")}
+    last, seen, running = state["watermark"].head()[1], state["fingerprints"].read(), state["running"].read()
     laps = Inputs(spark, root).raw("lap_rows")
     if as_of is not None:
         laps = laps.filter(F.col("synced_at") <= F.lit(as_of))
     new = laps if last is None else laps.filter(F.col("synced_at") > F.lit(last).cast("timestamp_ntz"))
     high = new.agg(F.max("synced_at")).first()[0]
-    if high is None:
-        return {"athletes": 0}
-    # Whoever held a newly synced activity before may have lost it.
-    athletes = laps.join(new.select("activity_id").distinct(), "activity_id", "left_semi").select("athlete_id").distinct()
-    athletes_path = os.path.join(state_root, "_runs", high.isoformat().replace(":", "-"), "athletes")
-    athletes.write.mode("overwrite").parquet(athletes_path)
-    athletes = spark.read.parquet(athletes_path)
-    fresh = _marts(AthleteSubset(spark, root, athletes, as_of))
-    for name in REFRESHED_MARTS:
-        table = VersionedTable(spark, os.path.join(state_root, name))
-        batch = f"{name}@{high.isoformat()}"
-        if table.has_batch(batch):
-            continue
-        current = table.read()
-        kept = None if current is None else current.join(athletes, "athlete_id", "left_anti")
-        merged = fresh[name] if kept is None else kept.unionByName(fresh[name])
-        table.commit(merged, batch)
-    watermark.commit(spark.createDataFrame([(high.isoformat(),)], "synced_at string"), high.isoformat())
-    return {"athletes": athletes.count()}
+
+    with temporary_stages(spark, "refresh"):
+        now = materialize(current_fingerprints(spark, root), "fingerprints")
+        differing = now if seen is None else now.exceptAll(seen).union(seen.exceptAll(now))
+        changed = new.select("athlete_id").union(differing.select("athlete_id"))
+        if running is not None:
+            changed = changed.union(running)
+        changed = materialize(changed.distinct(), "changed")
+        # Whoever held an activity of these athletes before may have lost it, or its samples may be theirs.
+        touched = new.select("activity_id").union(
+            laps.join(differing.select("athlete_id").distinct(), "athlete_id", "left_semi").select("activity_id")
+        )
+        holders = laps.join(touched.distinct(), "activity_id", "left_semi").select("athlete_id")
+        athletes = materialize(changed.union(holders).distinct(), "athletes")
+        count = athletes.count()
+        if not count:
+            return {"athletes": 0}
+        run = uuid.uuid4().hex
+        state["running"].commit(athletes, run)
+        fresh = _marts(AthleteSubset(spark, root, athletes, as_of))
+        for name in REFRESHED_MARTS:
+            table = VersionedTable(spark, os.path.join(state_root, name))
+            current = table.read()
+            kept = None if current is None else current.join(athletes, "athlete_id", "left_anti")
+            table.commit(fresh[name] if kept is None else kept.unionByName(fresh[name]), run)
+        state["fingerprints"].commit(now, run)
+        mark = last if high is None else high.isoformat()
+        state["watermark"].commit(spark.createDataFrame([(mark,)], "synced_at string"), mark)
+        state["running"].commit(athletes.limit(0), run)
+    return {"athletes": count}
 
 
 def read_mart(spark: SparkSession, state_root: str, name: str) -> DataFrame:
@@ -110,8 +145,6 @@ def incremental_mart_refresh(spark: SparkSession, root: str, state_root: str | N
     Returns the training-load mart after the second run; it equals a full
     rebuild over the whole export.
     """
-    from pacekeep.sources.io import shared_dir
-
     state_root = state_root or shared_dir(spark, "incremental", fresh=True)
     laps = Inputs(spark, root).raw("lap_rows")
     median = laps.select(F.unix_micros(F.col("synced_at").cast("timestamp")).alias("t")).approxQuantile("t", [0.5], 0.001)

@@ -22,10 +22,17 @@ class Inputs:
     identical shuffles.
     """
 
-    def __init__(self, spark: SparkSession, root: str, params: intervals.RepParams = intervals.DEFAULT_PARAMS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        params: intervals.RepParams = intervals.DEFAULT_PARAMS,
+        hr_max: float = series.HR_MAX,
+    ):
         self.spark = spark
         self.root = root
         self.params = params
+        self.hr_max = hr_max
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -95,7 +102,7 @@ class Inputs:
 
     @cached_property
     def stream_stats(self) -> DataFrame:
-        return series.stream_metrics(self.samples)
+        return series.stream_metrics(self.samples, self.hr_max)
 
     @cached_property
     def reps(self) -> DataFrame:

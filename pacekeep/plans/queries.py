@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from pacekeep.functions.cleaning import clean_numeric, is_blank, parse_pace
 from pacekeep.operators import calendar, intervals, nutrition, quality, reports, runs, series, staging
-from pacekeep.plans.checks import declared_checks
 from pacekeep.plans.inputs import Inputs
-from pacekeep.plans.tables import warehouse_tables
 from pacekeep.sources.io import materialize
 
 # --- staging ---------------------------------------------------------------
@@ -369,7 +367,7 @@ def duplicate_key_violations(spark: SparkSession, root: str) -> DataFrame:
             ("km_splits", km, ["activity_id", "km"]),
             ("samples", i.sample_rows, ["activity_id", "time"]),
             ("intake_days", i.days, ["athlete_id", "log_date"]),
-            ("goals", i.goals, ["goal_id"]),
+            ("goals", i.goals, ["athlete_id", "day_type", "valid_from"]),
         ]
     )
 
@@ -435,11 +433,6 @@ def sync_freshness(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_freshness(i.activities, i.days)
 
 
-def data_health_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Status, failure count and warning message of every declared data check, with totals."""
-    return quality.data_health(declared_checks(warehouse_tables(Inputs(spark, root).share("activities", "samples"))))
-
-
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Nutrition sheet rows that cannot be a logged day, with the first failing rule."""
     _, quarantined = quality.split_intake_rows(Inputs(spark, root).intake_rows)

@@ -407,7 +407,8 @@ UNION ALL
 SELECT 'intake_days', concat_ws('|', CAST(athlete_id AS VARCHAR), strftime(log_date, '%Y-%m-%d')), count(*)
 FROM days GROUP BY athlete_id, log_date HAVING count(*) > 1
 UNION ALL
-SELECT 'goals', concat_ws('|', goal_id), count(*) FROM goals GROUP BY goal_id HAVING count(*) > 1"""
+SELECT 'goals', concat_ws('|', athlete_id, day_type, valid_from), count(*) FROM goals
+GROUP BY athlete_id, day_type, valid_from HAVING count(*) > 1"""
 
 OVERLAPPING_GOAL_WINDOWS_SQL = f"""WITH {GOALS_CTE}
 SELECT DISTINCT a.athlete_id, a.day_type, a.valid_from AS a_valid_from, b.valid_from AS b_valid_from

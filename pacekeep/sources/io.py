@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeep.sources.schemas import RAW_SCHEMAS
@@ -111,13 +114,45 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession, job: str) -> Iterator[str]:
+    """Keep all stages that the block stores in one folder, and remove it when the block ends.
+
+    The job must write its results elsewhere before that.
+    """
+    folder = shared_dir(spark, "jobs", job, fresh=True)
+    outer = _JOB_FOLDER.set(folder)
+    try:
+        yield folder
+    finally:
+        _JOB_FOLDER.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage of a plan that several later stages read, so the stages
-    share one computed copy that survives executor loss.
+    share one computed copy that survives executor loss.  Inside
+    ``temporary_stages`` the copy lasts as long as the job.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, "stages", name, fresh=True)
+    job = _JOB_FOLDER.get()
+    path = os.path.join(job, name, uuid.uuid4().hex) if job else shared_dir(spark, "stages", name, fresh=True)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str, conditions: dict[str, Column]) -> dict[str, int]:
+    """Write ``df`` as Parquet and count, in the same pass, the rows that meet each condition."""
+    if not conditions:
+        write_table(df, path)
+        return {}
+    seen = Observation()
+    counts = [F.count(F.when(condition, F.lit(1))).alias(name) for name, condition in conditions.items()]
+    write_table(df.observe(seen, *counts), path)
+    return {name: seen.get[name] for name in conditions}

@@ -51,3 +51,35 @@ def test_run_details_name_each_split_once(spark, data_root):
         for splits in row:
             numbers = [split.split_number for split in splits or []] if not isinstance(splits, str) else []
             assert len(numbers) == len(set(numbers))
+
+
+def test_refresh_finds_changed_logs_and_leaves_other_athletes(spark, data_root, scratch_dir):
+    source, early, late = os.path.join(data_root, "sf0.01"), os.path.join(scratch_dir, "early"), os.path.join(scratch_dir, "late")
+    log = read_table(spark, source, "intake_log")
+    athletes = sorted(row.athlete_id for row in log.select("athlete_id").distinct().collect())
+    first = log.where((F.col("athlete_id") != athletes[0]) | (F.trim("entry_date") < "2026-04-01"))
+    assert 0 < first.count() < log.count()
+    for root, rows in ((early, first), (late, log.orderBy(F.rand(3)))):
+        rows.write.parquet(os.path.join(root, "intake_log.parquet"))
+        for name in ("lap_rows", "km_split_rows", "mile_split_rows", "sensor_samples", "intake_targets", "rep_overrides"):
+            os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    state = os.path.join(scratch_dir, "state")
+    incremental.refresh_marts(spark, early, state)
+    before = incremental.read_mart(spark, state, "fct_daily_nutrition").count()
+    assert incremental.refresh_marts(spark, late, state) == {"athletes": 1}
+    assert incremental.read_mart(spark, state, "fct_daily_nutrition").count() > before
+    for name, rebuilt in incremental._marts(Inputs(spark, source)).items():
+        refreshed = incremental.read_mart(spark, state, name).select(rebuilt.columns)
+        assert refreshed.exceptAll(rebuilt).count() == rebuilt.exceptAll(refreshed).count() == 0, name
+    assert incremental.refresh_marts(spark, late, state) == {"athletes": 0}
+
+
+def test_builds_leave_only_their_tables(spark, data_root, scratch_dir):
+    jobs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "pacekeep", "jobs")
+    stages = os.path.join(spark.conf.get("spark.checkpoint.dir"), "pacekeep", "stages")
+    stored = {folder for folder, _, _ in os.walk(stages)}
+    out = os.path.join(scratch_dir, "warehouse")
+    written = {row.table_name for row in builds.warehouse_build(spark, os.path.join(data_root, "sf0.001"), out).collect()}
+    assert set(os.listdir(out)) == written
+    assert {folder for folder, _, _ in os.walk(stages)} == stored
+    assert not [file for _, _, files in os.walk(jobs) for file in files]
