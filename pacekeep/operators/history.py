@@ -8,27 +8,38 @@ table, and an older sync can never replace a newer one.
 
 ``VersionedTable`` persists successive versions under a folder.  Each write
 goes to a new data folder; a small commit record written afterwards makes it
-current, so a stop between the two leaves the previous version in force.
+current, so a stop between the two leaves the previous version in force.  A
+merge writes only the buckets of keys that its batch touches.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacekeep.operators.staging import SESSION_FIELDS, activity_version_key, type_activities
+from pacekeep.sources.io import materialize, temporary_stages
 
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("batch", T.StringType()),
         T.StructField("data", T.StringType()),
+        T.StructField("buckets", T.ArrayType(T.LongType())),
     ]
 )
+#: Current rows, if any, and incoming ones to the rows that replace them.
+Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+#: Buckets of a merged table, and how many neighbouring ids share one: ids are given out in order of time, so a
+#: batch of new activities touches few buckets.  Both are fixed for the life of a table.
+BUCKETS = 64
+NEIGHBOURS = 1000
 
 
 def version_rows(laps: DataFrame) -> DataFrame:
@@ -48,7 +59,11 @@ def version_rows(laps: DataFrame) -> DataFrame:
 
 def merge_versions(current: DataFrame | None, batch_laps: DataFrame) -> DataFrame:
     """Upsert a batch of lap rows into the stored version rows (newer sync wins)."""
-    incoming = version_rows(batch_laps)
+    return newest_versions(current, version_rows(batch_laps))
+
+
+def newest_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Of stored and incoming version rows, the newest of each activity."""
     both = incoming if current is None else current.unionByName(incoming)
     best = F.max(F.struct("k", "p"))
     return both.groupBy("activity_id").agg(best.alias("b")).select("activity_id", "b.k", "b.p")
@@ -81,53 +96,68 @@ class VersionedTable:
         self.root = root
         self.commits = os.path.join(root, "_commits")
 
-    def _commit_rows(self) -> list:
+    def _records(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commits, "*"))
-            return df.orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commits, "*"))
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
             raise
 
     def head(self) -> tuple[int, str | None, str | None]:
         """(version, last batch id, data folder) of the current version; (0, None, None) when empty."""
-        rows = self._commit_rows()
-        if not rows:
-            return 0, None, None
-        r = rows[0]
-        return int(r["version"]), r["batch"], r["data"]
+        records = self._records()
+        last = None if records is None else records.orderBy(F.col("version").desc()).first()
+        return (0, None, None) if last is None else (int(last["version"]), last["batch"], last["data"])
 
     def has_batch(self, batch: str) -> bool:
         """Whether some committed version recorded this batch."""
-        try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commits, "*"))
-            return not df.where(F.col("batch") == batch).isEmpty()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return False
-            raise
-
-    def read(self) -> DataFrame | None:
-        _, _, data = self.head()
-        return None if data is None else self.spark.read.parquet(data)
-
-    def commit(self, df: DataFrame, batch: str) -> int:
-        """Write ``df`` as the next version and make it current."""
-        version, _, _ = self.head()
+        records = self._records()
+        return records is not None and not records.where(F.col("batch") == batch).isEmpty()
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows, of a merged table only those in ``buckets`` if given; None when there are none."""
+        records = self._records()
+        if records is None:
+            return None
+        stored = records.select("version", "data", F.explode("buckets").alias("bucket"))
+        latest = stored.groupBy("bucket").agg(F.max_by("data", "version").alias("data")).collect()
+        if not latest:
+            whole = records.where(F.col("buckets").isNull()).agg(F.max_by("data", "version")).first()[0]
+            return None if whole is None else self.spark.read.parquet(whole)
+        paths = [os.path.join(row["data"], f"bucket={row['bucket']}") for row in latest if buckets is None or row["bucket"] in buckets]
+        return self.spark.read.parquet(*sorted(paths)) if paths else None
+
+    def commit(self, df: DataFrame, batch: str, buckets: list[int] | None = None) -> int:
+        """Write ``df`` as the next version and make it current; with ``buckets``, as the next version of these only."""
         data = os.path.join(self.root, "data", uuid.uuid4().hex)
-        df.write.mode("errorifexists").parquet(data)
-        record = self.spark.createDataFrame([(version + 1, batch, data)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(os.path.join(self.commits, f"{version + 1:012d}"))
-        return version + 1
+        if buckets is None:
+            df.write.mode("errorifexists").parquet(data)
+        else:
+            df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(data)
+        version = self.head()[0] + 1
+        record = self.spark.createDataFrame([(version, batch, data, buckets)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(os.path.join(self.commits, f"{version:012d}"))
+        return version
+
+    def merge(self, incoming: DataFrame, combine: Combine, batch: str, key: str = "activity_id") -> int:
+        """Make ``combine(current, incoming)`` the next version of the buckets that ``incoming`` has keys in.
+
+        ``combine`` gets the current rows of these buckets, or None, and must keep or replace each key.
+        Other buckets are neither read nor written.
+        """
+        bucket = F.pmod(F.xxhash64(F.floor(F.col(key) / NEIGHBOURS)), F.lit(BUCKETS))
+        with temporary_stages(self.spark, "merge"):
+            incoming = materialize(incoming, "incoming")
+            touched = [row[0] for row in incoming.select(bucket).distinct().collect()]
+            return self.commit(combine(self.read(touched), incoming).withColumn("bucket", bucket), batch, touched)
 
 
 def upsert_batch(table: VersionedTable, batch_laps: DataFrame, batch_id: str) -> bool:
     """Merge one batch unless its id is already committed; returns whether it was applied."""
     if table.has_batch(batch_id):
         return False
-    merged = merge_versions(table.read(), batch_laps)
-    table.commit(merged, batch_id)
+    table.merge(version_rows(batch_laps), newest_versions, batch_id)
     return True
 
 

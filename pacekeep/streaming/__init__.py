@@ -2,6 +2,6 @@
 and per-activity sensor metrics maintained with checkpointed state."""
 
 from pacekeep.streaming.activities import ingest_activity_stream
-from pacekeep.streaming.samples import sample_stream_metrics, stream_state_metrics
+from pacekeep.streaming.samples import sample_stream_metrics
 
-__all__ = ["ingest_activity_stream", "sample_stream_metrics", "stream_state_metrics"]
+__all__ = ["ingest_activity_stream", "sample_stream_metrics"]

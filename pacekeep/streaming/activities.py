@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekeep.operators.history import VersionedTable, merge_versions, typed_activities
+from pacekeep.operators.history import VersionedTable, typed_activities, upsert_batch
 from pacekeep.sources.schemas import LAP_ROWS
 
 
@@ -25,10 +25,7 @@ def ingest_activity_stream(
     table = VersionedTable(spark, os.path.join(root, "table"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id}"
-        if table.has_batch(key):
-            return
-        table.commit(merge_versions(table.read(), batch), key)
+        upsert_batch(table, batch, f"stream-{batch_id}")
 
     reader = spark.readStream.schema(LAP_ROWS)
     if files_per_trigger:

@@ -1,10 +1,9 @@
 """Per-activity sensor metrics maintained over a stream of samples.
 
-Samples of one activity may arrive in any order, repeated, over many
-micro-batches.  Each activity's distinct samples are kept in checkpointed
-state (bounded by the activity's duration, one entry per second), and the
-metrics are recomputed for the activities a micro-batch touched.  The
-finished table equals the batch ``stream_metrics`` over the same rows.
+Samples of one activity may arrive in any order, repeated, over many micro-batches.  An activity's state is
+a map from stretches of ten minutes to the samples in them, beside a map to each stretch's sums.  New samples
+read and rewrite only their own stretches; the metrics are put together from the sums, a few for each hour.
+The finished table equals the batch ``stream_metrics`` over the same rows.
 """
 
 from __future__ import annotations
@@ -12,13 +11,14 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from pacekeep.functions.cleaning import clean_numeric
 from pacekeep.operators.history import VersionedTable
@@ -30,68 +30,140 @@ METRIC_SCHEMA = (
     "hr_coverage_pct double, avg_hr_time_weighted double, hr_zone_1_s long, hr_zone_2_s long, "
     "hr_zone_3_s long, hr_zone_4_s long, hr_zone_5_s long, aerobic_decoupling_pct double"
 )
-STATE_SCHEMA = "t array<int>, hr array<double>, v array<double>"
+STRETCH_S = 600
+_SAMPLES = "t array<int>, hr array<double>, v array<double>"
+_SUMS = (
+    "count long, first int, last int, last_hr double, last_v double, moving_s long, hr_s long, hr_sum double, "
+    "zones array<long>, effort double, efforts long"
+)
+#: The state store that holds maps.
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class Sums(NamedTuple):
+    """What a stretch adds to the metrics, without the time from its last sample to the next stretch."""
+
+    count: int
+    first: int
+    last: int
+    last_hr: float | None
+    last_v: float | None
+    moving_s: int
+    hr_s: int
+    hr_sum: float
+    zones: list[int]
+    effort: float
+    efforts: int
 
 
-def stream_state_metrics(t: np.ndarray, hr: np.ndarray, v: np.ndarray, hr_max: float = HR_MAX) -> dict:
-    """Metrics of one activity from its distinct samples sorted by time (NaN = missing)."""
-    n = len(t)
-    w = np.append(np.diff(t), 1).astype(np.int64)
-    duration = int(w.sum())
+def weigh(t: np.ndarray, hr: np.ndarray, v: np.ndarray, seconds: np.ndarray, hr_max: float) -> tuple[int, int, float, list[int]]:
+    """Moving seconds, seconds with heart rate, their weighted sum, and seconds in each zone."""
     has_hr = ~np.isnan(hr)
-    hr_s = int(w[has_hr].sum())
-    coverage = hr_s / duration if duration else None
-    avg_hr = float((hr[has_hr] * w[has_hr]).sum() / hr_s) if hr_s else None
-    zone = np.full(n, 0, dtype=np.int64)
-    bounds = [f * hr_max for f in ZONE_FRACTIONS]
-    zone[has_hr] = 5
-    for k in range(len(bounds) - 1, -1, -1):
-        zone[has_hr & (hr < bounds[k])] = k + 1
-    zones = {f"hr_zone_{k}_s": int(w[zone == k].sum()) for k in range(1, 6)}
-    with np.errstate(invalid="ignore", divide="ignore"):
-        second = t >= t.max() / 2.0
-        moving = v > MOVING_SPEED_M_S
-        usable = moving & has_hr & (hr != 0)
-        eff = np.where(usable, v / np.where(usable, hr, 1.0), np.nan)
-    e1 = eff[~second & usable]
-    e2 = eff[second & usable]
-    decoupling = None
-    if coverage is not None and coverage >= 0.8 and len(e1) and len(e2):
-        m1, m2 = e1.mean(), e2.mean()
-        if m1 != 0:
-            decoupling = float((m1 - m2) / m1)
-    return {
-        "sample_count": n,
-        "stream_duration_s": duration,
-        "stream_moving_s": int(w[moving].sum()),
-        "hr_coverage_pct": coverage,
-        "avg_hr_time_weighted": avg_hr,
-        **zones,
-        "aerobic_decoupling_pct": decoupling,
-    }
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = [b for b in batches]
-    new = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["elapsed_s", "hr", "v"])
-    if state.exists:
-        t0, hr0, v0 = state.get
-        old = pd.DataFrame({"elapsed_s": list(t0), "hr": list(hr0), "v": list(v0)})
-        new = pd.concat([old, new[["elapsed_s", "hr", "v"]]], ignore_index=True)
-    merged = new.drop_duplicates("elapsed_s").sort_values("elapsed_s")
-    t = merged["elapsed_s"].to_numpy(dtype=np.int64)
-    hr = merged["hr"].to_numpy(dtype=float)
-    v = merged["v"].to_numpy(dtype=float)
-    state.update((t.astype(int).tolist(), [None if np.isnan(x) else float(x) for x in hr], [None if np.isnan(x) else float(x) for x in v]))
-    row = {"activity_id": int(key[0]), **stream_state_metrics(t, hr, v)}
-    yield pd.DataFrame([row])
+    zone = np.where(has_hr, np.searchsorted([f * hr_max for f in ZONE_FRACTIONS], hr, side="right"), -1)
+    zones = [int(seconds[zone == z].sum()) for z in range(5)]
+    return int(seconds[v > MOVING_SPEED_M_S].sum()), int(seconds[has_hr].sum()), float((hr * seconds)[has_hr].sum()), zones
+
+
+def efforts(hr: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Speed for each beat, of moving samples with a heart rate."""
+    usable = (v > MOVING_SPEED_M_S) & ~np.isnan(hr) & (hr != 0)
+    return v[usable] / hr[usable]
+
+
+def sum_stretch(t: np.ndarray, hr: np.ndarray, v: np.ndarray, hr_max: float = HR_MAX) -> Sums:
+    """The sums of one stretch's distinct samples, sorted by time (NaN = missing)."""
+    moving_s, hr_s, hr_sum, zones = weigh(t[:-1], hr[:-1], v[:-1], np.diff(t), hr_max)
+    effort = efforts(hr, v)
+    last_hr, last_v = (None if np.isnan(x[-1]) else float(x[-1]) for x in (hr, v))
+    return Sums(len(t), int(t[0]), int(t[-1]), last_hr, last_v, moving_s, hr_s, hr_sum, zones, float(effort.sum()), len(effort))
+
+
+class ActivityMetrics(StatefulProcessor):
+    """Keeps the samples and sums of each activity by stretch, and emits its metrics when some arrive."""
+
+    def __init__(self, hr_max: float = HR_MAX):
+        self._hr_max = hr_max
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._samples = handle.getMapState("samples", "stretch int", _SAMPLES)
+        self._sums = handle.getMapState("sums", "stretch int", _SUMS)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            for stretch, new in batch.groupby(batch["elapsed_s"] // STRETCH_S):
+                self._add((int(stretch),), new[["elapsed_s", "hr", "v"]].astype(float))
+        yield pd.DataFrame([{"activity_id": int(key[0]), **self._metrics()}])
+
+    def close(self) -> None:
+        pass
+
+    def _add(self, stretch: tuple[int], new: pd.DataFrame) -> None:
+        if self._samples.containsKey(stretch):
+            new = pd.concat([pd.DataFrame(self._stored(stretch), index=new.columns).T, new])
+        t, hr, v = new.drop_duplicates("elapsed_s").sort_values("elapsed_s").to_numpy().T
+        t = t.astype(np.int64)
+        values = ([None if np.isnan(x) else float(x) for x in column] for column in (hr, v))
+        self._samples.updateValue(stretch, (t.tolist(), *values))
+        self._sums.updateValue(stretch, tuple(sum_stretch(t, hr, v, self._hr_max)))
+
+    def _stored(self, stretch: tuple[int]) -> np.ndarray:
+        return np.array([list(column) for column in self._samples.getValue(stretch)], dtype=float)
+
+    def _metrics(self) -> dict:
+        stretches = sorted((Sums(*value) for _, value in self._sums.iterator()), key=lambda sums: sums.first)
+        last_t = stretches[-1].last
+        # The last sample of a stretch counts until the next stretch begins, the very last for one second.
+        ends = [*(sums.first for sums in stretches[1:]), last_t + 1]
+        last = np.array([[sums.last, sums.last_hr, sums.last_v] for sums in stretches], dtype=float).T
+        gaps = np.array(ends) - last[0].astype(np.int64)
+        moving_s, hr_s, hr_sum, zones = weigh(*last, gaps, self._hr_max)
+        moving_s += sum(sums.moving_s for sums in stretches)
+        hr_s += sum(sums.hr_s for sums in stretches)
+        hr_sum += sum(sums.hr_sum for sums in stretches)
+        zones = np.add(zones, np.sum([sums.zones for sums in stretches], axis=0))
+        duration = last_t + 1 - stretches[0].first
+        coverage = hr_s / duration
+        return {
+            "sample_count": sum(sums.count for sums in stretches),
+            "stream_duration_s": duration,
+            "stream_moving_s": moving_s,
+            "hr_coverage_pct": coverage,
+            "avg_hr_time_weighted": hr_sum / hr_s if hr_s else None,
+            **{f"hr_zone_{z}_s": int(seconds) for z, seconds in enumerate(zones, 1)},
+            "aerobic_decoupling_pct": self._decoupling(stretches, last_t / 2.0) if coverage >= 0.8 else None,
+        }
+
+    def _decoupling(self, stretches: list[Sums], half: float) -> float | None:
+        """How much less speed a beat gives in the second half; only the stretch that holds the middle is read."""
+        totals = np.zeros((2, 2))
+        for sums in stretches:
+            if sums.first < half <= sums.last:
+                t, hr, v = self._stored((sums.first // STRETCH_S,))
+                for part, inside in enumerate((t < half, t >= half)):
+                    effort = efforts(hr[inside], v[inside])
+                    totals[part] += effort.sum(), len(effort)
+            else:
+                totals[int(sums.first >= half)] += sums.effort, sums.efforts
+        (first, first_count), (second, second_count) = totals
+        if not first_count or not second_count or first == 0:
+            return None
+        before, after = first / first_count, second / second_count
+        return float((before - after) / before)
 
 
 # Python workers run the state function; ship it by value so they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sample_stream_metrics(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
+def replace_metrics(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """The stored metrics with those of updated activities in place of their old ones."""
+    return updates if current is None else current.join(updates.select("activity_id"), "activity_id", "left_anti").unionByName(updates)
+
+
+def sample_stream_metrics(
+    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, hr_max: float = HR_MAX
+) -> DataFrame:
     """Run the sample stream at ``source`` (folder or glob) to completion; return the metrics table.
 
     State and progress live under ``root``; rerunning with the same ``root``
@@ -101,11 +173,8 @@ def sample_stream_metrics(spark: SparkSession, source: str, root: str, files_per
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id}"
-        if table.has_batch(key):
-            return
-        current = table.read()
-        merged = updates if current is None else current.join(updates.select("activity_id"), "activity_id", "left_anti").unionByName(updates)
-        table.commit(merged, key)
+        if not table.has_batch(key):
+            table.merge(updates, replace_metrics, key)
 
     reader = spark.readStream.schema(SENSOR_SAMPLES)
     if files_per_trigger:
@@ -116,16 +185,21 @@ def sample_stream_metrics(spark: SparkSession, source: str, root: str, files_per
         clean_numeric("heartrate").alias("hr"),
         clean_numeric("velocity_smooth").alias("v"),
     )
-    query = (
-        samples.groupBy("activity_id")
-        .applyInPandasWithState(_update, METRIC_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, _ROCKSDB)
+    try:
+        query = (
+            samples.groupBy("activity_id")
+            .transformWithStateInPandas(ActivityMetrics(hr_max), METRIC_SCHEMA, "Update", "None")
+            .writeStream.foreachBatch(apply)
+            .option("checkpointLocation", os.path.join(root, "checkpoint"))
+            .outputMode("update")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(_STORE, before)
     current = table.read()
     if current is None:
         raise RuntimeError(f"no sample files found at {source}")

@@ -135,3 +135,21 @@ def test_filter_date_range_with_explicit_dates(spark):
     got = reports.filter_date_range(df, "date_day", start="2026-01-03", end="2026-01-05").collect()
     assert sorted(r["date_day"] for r in got) == [dt.date(2026, 1, d) for d in (3, 4, 5)]
     assert reports.filter_date_range(df, "date_day").count() == 10
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    table = history.VersionedTable(spark, os.path.join(scratch_dir, "t"))
+    rows = lambda ids, value: spark.createDataFrame([(i, value) for i in ids], "activity_id long, value string")
+
+    def newest(current, incoming):
+        return incoming if current is None else current.join(incoming, "activity_id", "left_anti").union(incoming)
+
+    ids = [*range(0, 40_000, 500), 10**12]
+    table.merge(rows(ids, "old"), newest, "first")
+    before = set(table.read().inputFiles())
+    assert table.merge(rows([1000, 1001], "new"), newest, "second") == 2
+    after = set(table.read().inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 1
+    table.merge(rows([], "none"), newest, "third")
+    assert set(table.read().inputFiles()) == after
+    assert dict(table.read().collect()) == dict.fromkeys(ids, "old") | {1000: "new", 1001: "new"}

@@ -18,11 +18,11 @@ def _stop_on(monkeypatch, nth: int):
     calls = {"n": 0}
     original = history.VersionedTable.commit
 
-    def failing(self, df, batch):
+    def failing(self, df, batch, *buckets):
         calls["n"] += 1
         if calls["n"] == nth:
             raise Stop()
-        return original(self, df, batch)
+        return original(self, df, batch, *buckets)
 
     monkeypatch.setattr(history.VersionedTable, "commit", failing)
     return original

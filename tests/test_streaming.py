@@ -1,11 +1,13 @@
 """Streams finish with the same rows as the batch jobs, also after a restart."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 
 from pacekeep.operators import series, staging
 from pacekeep.sources.io import read_table
+from pacekeep.sources.schemas import SENSOR_SAMPLES
 from pacekeep.streaming import ingest_activity_stream, sample_stream_metrics
 
 
@@ -56,3 +58,20 @@ def test_sample_stream_equals_batch_metrics(spark, data_root, scratch_dir):
                 assert g[c] == w[c], (k, c)
     again = sample_stream_metrics(spark, landing, os.path.join(scratch_dir, "state"), files_per_trigger=1)
     assert sorted(again.collect()) == sorted(streamed.collect())
+
+
+def test_late_samples_of_one_stretch(spark, scratch_dir):
+    """Gaps across stretches, a late start, copies, missing values and a middle inside a stretch."""
+    draw = random.Random(4)
+    times = [t for t in range(5, 4000, 7) if not 900 < t < 2500]
+    rows = [(1, 7, "", t, "0", draw.choice(["", "0", "130", "171"]), "1", draw.choice(["NaN", "0.2", "3.1", "4"]), "", "") for t in times]
+    rows += [(2, 7, "", 0, "0", None, "1", "3", "", ""), (3, 7, "", 601, "0", "150", "1", "3", "", ""), (3, 7, "", 601, "0", "150", "1", "3", "", "")]
+    draw.shuffle(rows)
+    late = [row for row in rows if row[3] < 60]
+    landing = os.path.join(scratch_dir, "samples")
+    for part in ([row for row in rows if row not in late], [*late, *rows[:40]]):
+        spark.createDataFrame(part, SENSOR_SAMPLES).coalesce(1).write.mode("append").parquet(landing)
+        streamed = sample_stream_metrics(spark, os.path.join(landing, "*.parquet"), os.path.join(scratch_dir, "state"))
+    batch = series.stream_metrics(staging.unique_samples(spark.createDataFrame(rows, SENSOR_SAMPLES)))
+    got, want = (sorted([round(x, 9) if isinstance(x, float) else x for x in row] for row in df.select(batch.columns).collect()) for df in (streamed, batch))
+    assert got == want
