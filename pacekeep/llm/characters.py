@@ -27,14 +27,19 @@ def _packed(names: list[str]) -> np.ndarray:
     return table
 
 
+_COUNTER = 0xFFFF
 _PACKED = [(names, _packed(names)) for names in (list(CLASSES)[:4], list(CLASSES)[4:])]
 
 
 def character_counts(words: Words) -> dict[str, np.ndarray]:
-    """For each class the number of its bytes in every word (modulo 65536)."""
+    """For each class the number of its bytes in every word."""
     counts = {}
     for names, table in _PACKED:
         packed = np.add.reduceat(table[words.data], words.starts) if len(words.starts) else np.zeros(0, np.uint64)
         for i, name in enumerate(names):
-            counts[name] = (packed >> np.uint64(16 * i) & np.uint64(0xFFFF)).astype(np.float64)
+            counts[name] = (packed >> np.uint64(16 * i) & np.uint64(_COUNTER)).astype(np.float64)
+    for word in np.flatnonzero(words.ends - words.starts > _COUNTER):  # may not fit in the packed counters
+        own = np.bincount(words.data[words.starts[word] : words.ends[word]], minlength=256)
+        for name, members in CLASSES.items():
+            counts[name][word] = own[list(members)].sum()
     return counts

@@ -5,8 +5,9 @@ marked positions of a few fixed masks, so a changed word in a gap does no harm.
 benchmark items and documents are joined by hash; each hit fixes how the two texts line up, and the
 words around it are then compared position by position.
 
-Documents yield a row only where a seed passes a bit filter of fixed size over the benchmark's
-seeds, so a growing corpus ships hits, not positions.
+Documents yield a row only where a seed passes a filter that has three bits for each of the benchmark's
+seeds, so a growing corpus ships hits, not positions.  The filter grows with the benchmark up to 4 MB; with
+more than some two million seeds it lets more positions pass, but never loses one.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ LIGHT_MASKS = ("1111", "10111", "11011", "11101")
 SHORT = 8
 WINDOW = 20
 PERCENT = 80
-FILTER_BITS = 22
+#: The filter's size as a power of two: at least, and at most.
+FILTER_BITS = (16, 25)
+_BITS_PER_SEED = 16
+#: Where in a seed's hash each of its three places in the filter begins.
+_SHIFTS = (0, 19, 38)
 _SPAN = max(map(len, MASKS))
 _REACH = WINDOW + _SPAN
 
@@ -50,11 +55,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "benchmark-seeds",
     )
     masks = MASKS if seeds.where(F.col("length") < SHORT).isEmpty() else MASKS + LIGHT_MASKS
-    # At most 2 ** FILTER_BITS distinct values, however large the benchmark is.
-    slots = F.pmod("seed", F.lit(1 << FILTER_BITS)).cast("int")
-    marked = np.zeros(1 << FILTER_BITS, bool)
-    marked[seeds.select(slots.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    known = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
+    known = docs.sparkSession.sparkContext.broadcast(_seed_filter(seeds.select("seed")))
     hits = (
         docs.where("doc_id is not null")
         .select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
@@ -71,6 +72,25 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """A bit array in which all places of all seeds are set; at most 2 ** 25 places reach Spark's driver."""
+    least, most = FILTER_BITS
+    bits = min(max(int(seeds.count() * _BITS_PER_SEED).bit_length(), least), most)
+    places = F.array(*[F.shiftright("seed", shift).bitwiseAND((1 << bits) - 1).cast("int") for shift in _SHIFTS])
+    marked = np.zeros(1 << bits, bool)
+    marked[seeds.select(F.explode(places).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    return np.packbits(marked, bitorder="little")
+
+
+def _passes(known: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Which seeds have all their places set in the filter."""
+    last, found = np.uint64(8 * len(known) - 1), np.arange(len(seeds))
+    for shift in _SHIFTS:
+        place = seeds[found] >> np.uint64(shift) & last
+        found = found[known[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
+    return found
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of ``benchmark``."""
     found = materialize(find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
@@ -86,7 +106,6 @@ def _seeds(batches: Iterator[pa.RecordBatch], known, masks: tuple[str, ...]) ->
     Without a filter the texts are benchmark items: those under five words have no seeds, and light masks
     apply to short ones only.
     """
-    known = None if known is None else np.unpackbits(known.value).view(bool)
     for batch in small_batches(batches, "text"):
         words = words_of(batch.column("text"), lower=True)
         hashes = words.hashes
@@ -105,7 +124,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], known, masks: tuple[str, ...]) ->
                 length = np.diff(words.first)[owner[place]]
                 place = place[(length >= len(MASKS[0])) & ((length < SHORT) | (mask in MASKS))]
             else:
-                place = place[known[(seed[place] & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]]
+                place = place[_passes(known.value, seed[place])]
             seeds.append(seed[place])
             places.append(place)
         place = np.concatenate(places)

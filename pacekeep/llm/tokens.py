@@ -11,22 +11,26 @@ import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 _REMEMBERED = 400_000
 # A space between other white space belongs to a longer run, which must be encoded as a whole.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
 class Encoder:
-    """Encodes texts with a rank file; strings of special tokens count as ordinary text."""
+    """Encodes texts with a rank file; ``<|endoftext|>`` in a text is one token, the first after the ranks."""
 
     def __init__(self, rank_file: str):
         lines = Path(rank_file).read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._end = len(ranks).to_bytes(4, "little")
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if END_OF_TEXT in text:
+            return self._end.join(map(self.encode, text.split(END_OF_TEXT)))
         if _INNER_SPACE.search(text):
             return self._ids(text)
         # No token reaches across the left side of any other space.

@@ -1,21 +1,25 @@
 import hashlib
+import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from pacekeep.llm import licences
+from pacekeep.llm.characters import character_counts
 from pacekeep.llm.decontamination import drop_contaminated, find_benchmark_passages
 from pacekeep.llm.licences import find_licences, known_licences
 from pacekeep.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from pacekeep.llm.personal_data import mask_personal_data, summarise_personal_data
 from pacekeep.llm.repeats import remove_repeats
+from pacekeep.llm.words import words_of
 from tests.llm.corpus import DOCS, awkward, documents, family, prose
 
 LAST = 1 << 63
 
 
-def words(text):
+def words(text: str | None) -> list[str]:
     return [word for word in re.split("[ \t-\r]+", text or "") if word]
 
 
@@ -162,6 +166,37 @@ def test_short_benchmark_passages_are_found_with_any_word_changed(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(doc, doc // 10) for doc in texts if doc >= 50}
 
 
+def test_benchmark_passages_equal_a_comparison_of_all_alignments(spark):
+    draw = random.Random(11)
+    items = {i: prose(60 + i, draw.choice([5, 6, 7, 9, 14, 20, 33])).split() for i in range(25)}
+    texts = {}
+    for doc in range(120):
+        item = items[draw.randrange(25)]
+        part = item[draw.randrange(max(1, len(item) - 20)) :]
+        changed = [word if draw.random() > doc % 4 / 12 else "xyzzy" for word in part]
+        texts[doc] = [*prose(doc, draw.randrange(30)).split(), *changed, *prose(-doc, draw.randrange(30)).split()]
+    expected = set()
+    for doc, words in texts.items():
+        for i, item in items.items():
+            window = min(20, len(item))
+            for shift in range(-len(item), len(words)):
+                agree = [0 <= shift + k < len(words) and words[shift + k] == word for k, word in enumerate(item)]
+                if any(5 * sum(agree[k : k + window]) >= 4 * window for k in range(len(item) - window + 1)):
+                    expected.add((doc, i))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = find_benchmark_passages(documents(spark, {doc: " ".join(words) for doc, words in texts.items()}), benchmark)
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == expected
+    assert 40 < len(expected) < 120
+
+
+def test_characters_of_very_long_words_are_counted():
+    words = words_of(pa.array([b"Ab " + b"a" * 100_000 + b"B!! 12", b"x" * 65_536]), lower=False)
+    counts = character_counts(words)
+    assert [counts[name].tolist() for name in ("lower", "upper", "shout", "digit")] == [
+        [1, 100_000, 0, 65_536], [1, 1, 0, 0], [0, 2, 0, 0], [0, 0, 2, 0]
+    ]
+
+
 def test_licences_are_recognised_in_other_spellings(spark):
     known = known_licences(spark)
     mit = known.where("licence = 'MIT' and text like '%Permission%'").first().text
