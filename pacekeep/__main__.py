@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pacekeep.plans import builds, incremental, queries
+from pacekeep.plans import builds, incremental, insights, queries
 
 
 def jobs() -> dict:
     """Every job taking ``(spark, root)``, by name."""
     found = {}
-    for module in (queries, builds, incremental):
+    for module in (queries, builds, incremental, insights):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -19,11 +19,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacekeep.operators.staging import SESSION_FIELDS, activity_version_key, type_activities
+from pacekeep.operators.staging import SESSION_FIELDS, activity_version_key, latest_activity_rows, type_activities
 from pacekeep.sources.io import materialize, temporary_stages
 
 _COMMIT_SCHEMA = T.StructType(
@@ -74,6 +74,31 @@ def typed_activities(versions: DataFrame, keep_sync: bool = True) -> DataFrame:
     return type_activities(versions.select("activity_id", "p.*"), keep_sync=keep_sync)
 
 
+def activity_history(laps: DataFrame) -> DataFrame:
+    """What the export said about each activity over time: one row for each state between two syncs that differ.
+
+    A state begins at the sync that brought it (``valid_from``) and ends where the next one begins (``valid_to``,
+    null for the present one).  ``changed_columns`` names the fields that differ from the state before.  Fields that
+    change back open a state again; syncs without a change do not.
+    """
+    versions = type_activities(latest_activity_rows(laps, by=("activity_id", "synced_at")), keep_sync=True)
+    fields = [c for c in versions.columns if c not in ("activity_id", "synced_at")]
+    by_sync = Window.partitionBy("activity_id").orderBy("synced_at")
+    changed = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_sync)), F.lit(c)) for c in fields]
+    is_first = F.row_number().over(by_sync) == 1
+    return (
+        versions.withColumns({"first": is_first, "changed_columns": F.array_compact(F.array(*changed))})
+        .where(F.col("first") | (F.size("changed_columns") > 0))
+        .select(
+            "activity_id",
+            F.col("synced_at").alias("valid_from"),
+            F.lead("synced_at").over(by_sync).alias("valid_to"),
+            *fields,
+            F.when(F.col("first"), F.array().cast("array<string>")).otherwise(F.col("changed_columns")).alias("changed_columns"),
+        )
+    )
+
+
 def fingerprints(rows: DataFrame, source: str, columns: tuple[str, ...], by: str = "athlete_id") -> DataFrame:
     """What ``source`` holds for each ``by``, in a few numbers: ``source, by, rows, low, high``.
 

@@ -29,19 +29,24 @@ REFRESHED_MARTS = ("fct_runs", "fct_training_load_daily", "fct_daily_nutrition",
 
 
 class AthleteSubset(Inputs):
-    """Inputs restricted to some athletes and to lap rows synced up to ``as_of``.
+    """Inputs restricted to some athletes, to lap rows synced up to ``as_of``, and to rows not of athlete ``without``.
 
     An activity can move to another athlete with a later sync.  Its rows are therefore picked by activity,
     for every activity that one of the athletes ever held, and its current version decides whose it is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, athletes: DataFrame, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, athletes: DataFrame, as_of=None, without: int | None = None):
         super().__init__(spark, root)
         self.athletes = athletes
         self.as_of = as_of
+        self.without = without
 
-    def raw(self, name: str) -> DataFrame:
+    def _rows(self, name: str) -> DataFrame:
         df = super().raw(name)
+        return df if self.without is None else df.where(~F.col("athlete_id").eqNullSafe(F.lit(self.without)))
+
+    def raw(self, name: str) -> DataFrame:
+        df = self._rows(name)
         if name == "lap_rows" and self.as_of is not None:
             df = df.filter(F.col("synced_at") <= F.lit(self.as_of))
         if "activity_id" not in df.columns:
@@ -50,7 +55,7 @@ class AthleteSubset(Inputs):
 
     @cached_property
     def held(self) -> DataFrame:
-        laps = super().raw("lap_rows")
+        laps = self._rows("lap_rows")
         return laps.join(self.athletes, "athlete_id", "left_semi").select("activity_id").distinct()
 
     @cached_property

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacekeep.functions.calendar import week_start
-from pacekeep.operators import bests, laps, nutrition, staging
+from pacekeep.operators import bests, history, laps, nutrition, staging
 from pacekeep.operators.calendar import run_km
+from pacekeep.operators.intervals import STANDARD_DISTANCES_M
 from pacekeep.plans.inputs import Inputs
 from pacekeep.plans.tables import warehouse_tables
 from pacekeep.sources.io import materialize
@@ -56,10 +57,42 @@ def weekly_volume_restatement(spark: SparkSession, root: str) -> DataFrame:
     return runs.groupBy("athlete_id", "week_start").agg(*sides).withColumn("late_km", late)
 
 
+def activity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store what the export said about each run at any moment, and what each sync changed."""
+    return materialize(history.activity_history(Inputs(spark, root).laps), "activity_history")
+
+
+def fuelling_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's runs after days that hit the calorie target, beside those after days that missed it."""
+    i = Inputs(spark, root)
+    days = nutrition.goal_adherence(nutrition.daily_with_goals(staging.stage_intake_days(_all_intake_rows(i)), i.goals))
+    # A day logged twice is a hit if one of its rows is.
+    before = days.groupBy("athlete_id", F.date_add("log_date", 1).alias("run_date")).agg(F.max("hit_calorie_goal").alias("hit"))
+    state = F.when(F.col("hit"), "hit").when(~F.col("hit"), "missed").otherwise("unknown")
+    timed = F.col("moving_time_s").isNotNull()
+    pace = F.try_divide(F.sum("moving_time_s"), F.sum(F.when(timed, F.col("distance_m")))) * 1000
+    return (
+        i.valid_runs.join(i.stream_stats, "activity_id", "left")
+        .join(before, ["athlete_id", "run_date"], "left")
+        .groupBy("athlete_id", state.alias("day_before"))
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            pace.alias("avg_pace_s_per_km"),
+            F.avg(F.coalesce("avg_hr", "avg_hr_time_weighted")).alias("avg_hr"),
+            F.avg("aerobic_decoupling_pct").alias("avg_decoupling_pct"),
+        )
+    )
+
+
+def _all_intake_rows(i: Inputs) -> DataFrame:
+    """The nutrition log with its archived part."""
+    return i.intake_rows.unionByName(i.raw("intake_log_archive"), allowMissingColumns=True)
+
+
 def goal_change_effect(spark: SparkSession, root: str) -> DataFrame:
     """Mean intake and hit rates under an athlete's old targets beside those under the new ones."""
     i = Inputs(spark, root)
-    rows = i.intake_rows.unionByName(i.raw("intake_log_archive"), allowMissingColumns=True)
+    rows = _all_intake_rows(i)
     goals = i.goals.withColumns({"since": F.col("valid_from"), "until": F.col("valid_to")})
     days = nutrition.point_in_time_join(
         staging.stage_intake_days(rows), goals, keep=(*nutrition.GOAL_COLUMNS, "since", "until")
@@ -96,12 +129,21 @@ def goal_change_effect(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _best_times(i: Inputs, distances: tuple[int, ...]) -> DataFrame:
+    """Every valid run's fastest stretch over each distance, stored."""
+    runs = i.valid_runs.select("activity_id", "athlete_id", "run_date")
+    return materialize(bests.fastest_stretches(i.samples, distances).join(runs, "activity_id"), "run_best_times")
+
+
 def personal_best_progression(spark: SparkSession, root: str) -> DataFrame:
     """Store every run's fastest stretch over the standard distances, then list each personal record as it fell."""
-    i = Inputs(spark, root)
-    runs = i.valid_runs.select("activity_id", "athlete_id", "run_date")
-    stored = materialize(bests.fastest_stretches(i.samples).join(runs, "activity_id"), "run_best_times")
-    return bests.personal_records(stored).select("athlete_id", "distance_m", "run_date", "activity_id", "best_time_s", "gain_s")
+    records = bests.personal_records(_best_times(Inputs(spark, root), STANDARD_DISTANCES_M))
+    return records.select("athlete_id", "distance_m", "run_date", "activity_id", "best_time_s", "gain_s")
+
+
+def critical_speed_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's critical speed and distance reserve, month by month, from the best times of three months."""
+    return bests.critical_speed(_best_times(Inputs(spark, root), bests.CRITICAL_DISTANCES_M))
 
 
 def rep_detection_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -658,6 +658,52 @@ SHEET_EXPORT_NORMALIZE_SQL = (
 )
 
 
+_STATE_FIELDS = (
+    "athlete_id", "activity_name", "run_date", "distance_m", "moving_time_s", "elapsed_time_s",
+    "elev_gain_m", "avg_hr", "max_hr", "is_manual_entry",
+)
+
+ACTIVITY_HISTORY_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY activity_id, synced_at ORDER BY {_int_text('lap')} NULLS LAST, name DESC NULLS LAST, activity_name DESC NULLS LAST
+    ) AS place FROM lap_rows
+), versions AS (
+    SELECT activity_id, synced_at, athlete_id, activity_name, CAST(run_date AS DATE) AS run_date,
+           {", ".join(f"{_num(f'session_{c}')} AS {c}" for c in _STATE_FIELDS[3:9])},
+           coalesce(name = 'Manual entry', false) AS is_manual_entry
+    FROM ranked WHERE place = 1
+), compared AS (
+    SELECT *, row_number() OVER w AS n,
+           list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _STATE_FIELDS)}],
+                       lambda c: c IS NOT NULL) AS changed
+    FROM versions WINDOW w AS (PARTITION BY activity_id ORDER BY synced_at)
+)
+SELECT activity_id, synced_at AS valid_from, lead(synced_at) OVER (PARTITION BY activity_id ORDER BY synced_at) AS valid_to,
+       {", ".join(_STATE_FIELDS)}, CASE WHEN n = 1 THEN [] ELSE changed END AS changed_columns
+FROM compared WHERE n = 1 OR len(changed) > 0"""
+
+_ALL_DAYS_CTE = DAYS_CTE.replace(
+    "FROM intake_log", "FROM (SELECT * FROM intake_log UNION ALL BY NAME SELECT * FROM intake_log_archive)"
+)
+
+FUELLING_EFFECT_SQL = f"""WITH {ACTIVITIES_CTE},{_ALL_DAYS_CTE},{GOALS_CTE},{_DAILY_WITH_GOALS},
+hits AS (
+    SELECT athlete_id, log_date, bool_or(hit_calorie_goal) AS hit FROM adherence GROUP BY athlete_id, log_date
+), runs AS (
+    SELECT a.*, coalesce(a.avg_hr, s.avg_hr_time_weighted) AS any_hr, s.aerobic_decoupling_pct,
+           CASE WHEN h.hit THEN 'hit' WHEN NOT h.hit THEN 'missed' ELSE 'unknown' END AS day_before
+    FROM activities a
+    LEFT JOIN ({STREAM_METRICS_SQL}) s USING (activity_id)
+    LEFT JOIN hits h ON h.athlete_id = a.athlete_id AND h.log_date = a.run_date - 1
+    WHERE a.distance_m >= 200
+)
+SELECT athlete_id, day_before, count(*) AS runs,
+       sum(moving_time_s) / sum(distance_m) FILTER (WHERE moving_time_s IS NOT NULL) * 1000 AS avg_pace_s_per_km,
+       avg(any_hr) AS avg_hr, avg(aerobic_decoupling_pct) AS avg_decoupling_pct
+FROM runs GROUP BY athlete_id, day_before"""
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
     return globals()[f"{name.upper()}_SQL"]

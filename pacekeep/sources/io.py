@@ -119,9 +119,9 @@ _JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 @contextmanager
 def temporary_stages(spark: SparkSession, job: str) -> Iterator[str]:
-    """Keep all stages that the block stores in one folder, and remove it when the block ends.
+    """Keep all stages that the block stores in one folder, and remove it once the block is done.
 
-    The job must write its results elsewhere before that.
+    The job must write its results elsewhere before that.  A job that fails leaves the folder.
     """
     folder = shared_dir(spark, "jobs", job, fresh=True)
     outer = _JOB_FOLDER.set(folder)
@@ -129,8 +129,8 @@ def temporary_stages(spark: SparkSession, job: str) -> Iterator[str]:
         yield folder
     finally:
         _JOB_FOLDER.reset(outer)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

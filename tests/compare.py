@@ -16,6 +16,7 @@ RAW_TABLES = (
     "intake_log",
     "intake_targets",
     "rep_overrides",
+    "intake_log_archive",
 )
 
 

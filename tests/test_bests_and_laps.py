@@ -3,7 +3,9 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pacekeep.operators import bests, laps
 
@@ -75,3 +77,17 @@ def test_lap_button_efforts_are_compared_with_reps(spark):
     activities = spark.createDataFrame([(1, 7), (2, 7), (3, 7)], "activity_id long, athlete_id long")
     [row] = laps.audit_reps(efforts, reps, activities).collect()
     assert tuple(row) == (7, 1, 3, 2, 2 / 3, 1, 1.0)
+
+
+def test_critical_speed_is_the_slope_through_the_best_times_of_three_months(spark):
+    rows = [
+        (7, 1000, "2026-01-31", 1, 200.0), (7, 2000, "2026-02-01", 2, 430.0), (7, 1000, "2026-02-02", 2, 210.0),
+        (7, 5000, "2026-03-09", 3, 1180.0), (7, 3000, "2026-05-02", 4, 700.0), (8, 1000, "2026-01-01", 5, 200.0),
+        (7, 1500, None, 6, 1.0), *((9, distance, "2026-01-01", 7, 300.0) for distance in (1000, 1200, 1500)),
+    ]
+    table = spark.createDataFrame(rows, "athlete_id long, distance_m int, run_date string, activity_id long, best_time_s double")
+    found = bests.critical_speed(table.withColumn("run_date", F.to_date("run_date"))).collect()
+    slope, reserve = np.polyfit([200.0, 430.0, 1180.0], [1000, 2000, 5000], 1)
+    [row] = found
+    assert (row.athlete_id, str(row.month_start), row.distances) == (7, "2026-03-01", 3)
+    assert abs(row.critical_speed_m_s - slope) < 1e-9 and row.reserve_m == round(reserve, 1)
