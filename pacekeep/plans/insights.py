@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacekeep.functions.calendar import week_start
-from pacekeep.operators import bests, history, laps, nutrition, staging
+from pacekeep.operators import bests, heart_rate, history, laps, nutrition, staging
 from pacekeep.operators.calendar import run_km
 from pacekeep.operators.intervals import STANDARD_DISTANCES_M
 from pacekeep.plans.inputs import Inputs
@@ -146,6 +146,12 @@ def critical_speed_monthly(spark: SparkSession, root: str) -> DataFrame:
     return bests.critical_speed(_best_times(Inputs(spark, root), bests.CRITICAL_DISTANCES_M))
 
 
+def missing_heart_rate_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Average heart rate of every run with samples, estimated from the athlete's other runs."""
+    efforts = heart_rate.run_efforts(Inputs(spark, root).share("samples").samples)
+    return heart_rate.estimate_heart_rate(materialize(efforts, "run_efforts"))
+
+
 def rep_detection_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per athlete, the share of lap-button efforts that rep detection finds, its false reps and its time error."""
     i = Inputs(spark, root).share("activities", "samples")
