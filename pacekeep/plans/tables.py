@@ -31,6 +31,10 @@ MARTS = (
 )
 
 
+#: Marts with a row for each day, stored in folders by month, with the column that holds the day.
+DAILY_MARTS = {"dim_date": "date_day", "fct_daily_nutrition": "log_date", "fct_training_load_daily": "date_day"}
+
+
 def build_marts(i: Inputs) -> dict[str, DataFrame]:
     """The eight marts of the warehouse."""
     acts, samples, runs_mart, nutrition = i.activities, i.samples, i.runs, i.nutrition

@@ -147,12 +147,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, conditions: dict[str, Column]) -> dict[str, int]:
+def write_counted(
+    df: DataFrame, path: str, conditions: dict[str, Column], partition_by: tuple[str, ...] = ()
+) -> dict[str, int]:
     """Write ``df`` as Parquet and count, in the same pass, the rows that meet each condition."""
     if not conditions:
-        write_table(df, path)
+        write_table(df, path, partition_by)
         return {}
     seen = Observation()
     counts = [F.count(F.when(condition, F.lit(1))).alias(name) for name, condition in conditions.items()]
-    write_table(df.observe(seen, *counts), path)
+    write_table(df.observe(seen, *counts), path, partition_by)
     return {name: seen.get[name] for name in conditions}

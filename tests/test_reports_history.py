@@ -1,7 +1,9 @@
 import datetime as dt
 import json
 import os
+import re
 
+from pyspark.sql import functions as F
 
 from pacekeep.operators import history, reports
 from pacekeep.sources.schemas import LAP_ROWS
@@ -153,3 +155,21 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     table.merge(rows([], "none"), newest, "third")
     assert set(table.read().inputFiles()) == after
     assert dict(table.read().collect()) == dict.fromkeys(ids, "old") | {1000: "new", 1001: "new"}
+
+
+def test_a_range_of_a_stored_mart_reads_only_its_months(spark, scratch_dir, capsys):
+    days = F.sequence(F.lit("2025-06-10").cast("date"), F.lit("2026-03-20").cast("date"))
+    table = spark.range(1).select(F.explode(days).alias("day")).crossJoin(spark.createDataFrame([(7,), (8,)], "athlete_id long"))
+    table = table.where("athlete_id = 7 or day < '2025-09-05'")  # the second athlete stopped early
+    table.withColumn("month", F.trunc("day", "month")).write.partitionBy("month").parquet(scratch_dir + "/mart")
+    for bounds, chosen in (
+        ({"last_days": 30}, ["2025-08-01", "2025-09-01", "2026-02-01", "2026-03-01"]),
+        ({"start": "2025-12-31", "end": "2026-01-01"}, ["2025-12-01", "2026-01-01"]),
+        ({}, []),
+    ):
+        found = reports.read_date_range(spark, scratch_dir + "/mart", "day", **bounds)
+        found.explain()
+        partitions = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", capsys.readouterr().out)[1]
+        assert sorted(re.findall(r"\d{4}-\d\d-\d\d", partitions)) == chosen
+        expected = reports.filter_date_range(table, "day", **bounds).select(found.columns)
+        assert sorted(found.collect()) == sorted(expected.collect())

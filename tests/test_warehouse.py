@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pacekeep.plans import builds, incremental
 from pacekeep.plans.inputs import Inputs
-from pacekeep.plans.queries import run_detail_arrays
+from pacekeep.plans.queries import recent_window_filter, run_detail_arrays
 from pacekeep.sources.io import read_table
 
 
@@ -81,5 +81,8 @@ def test_builds_leave_only_their_tables(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "warehouse")
     written = {row.table_name for row in builds.warehouse_build(spark, os.path.join(data_root, "sf0.001"), out).collect()}
     assert set(os.listdir(out)) == written
+
+    recent = builds.recent_load(spark, out)
+    assert sorted(recent.collect()) == sorted(recent_window_filter(spark, os.path.join(data_root, "sf0.001")).select(recent.columns).collect())
     assert {folder for folder, _, _ in os.walk(stages)} == stored
     assert not [file for _, _, files in os.walk(jobs) for file in files]
