@@ -97,7 +97,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
-_SEED_SCHEMA = "id long, seed long, at int, length int, around array<long>"
+_SEED_SCHEMA = "id long, seed long, at int, length int, around array<int>"
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], known, masks: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +129,12 @@ def _seeds(batches: Iterator[pa.RecordBatch], known, masks: tuple[str, ...]) ->
             places.append(place)
         place = np.concatenate(places)
         own = owner[place]
-        around = np.zeros((len(place), 2 * _REACH), np.uint64)
+        short = np.maximum(hashes >> np.uint64(32), 1).astype(np.uint32).view(np.int32)  # 0: no word
+        around = np.zeros((len(place), 2 * _REACH), np.int32)
         for i in range(2 * _REACH):
             at = place + i - _REACH
             inside = (at >= words.first[own]) & (at < words.first[own + 1])
-            around[inside, i] = hashes[at[inside]]
+            around[inside, i] = short[at[inside]]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id").take(pa.array(own)),
