@@ -5,9 +5,10 @@ numbers often have none, but the text in front of them gives them away.  Those p
 
 1. Values of a telling form (valid addresses, card and phone numbers, hashes of usual lengths) are the seeds.
 2. The text in front of a value, such as ``token = "`` or ``Phone: ``, is a pattern.
-3. Patterns and values form a graph.  For each kind of seed, a pattern scores as its values do on average, a
-   value as its best pattern, and the scores are passed on for a few rounds.
-4. Every value behind a pattern of high confidence is reported under the pattern's kind, whatever its own form.
+3. Patterns and values form a graph.  A pattern scores by the share of its values that are known without it: seeds, and
+   values behind other patterns already trusted, which count as much as the best of those.
+4. Patterns of high confidence are trusted, which makes more values known, and the rest is scored again for a few rounds.
+5. Every value behind a trusted pattern is reported under the pattern's kind, whatever its own form.
 
 Each match's offset follows from the lengths of the gaps and matches before it.
 """
@@ -35,8 +36,10 @@ PATTERNS = {
 _NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9 -]{12}", "phone": r"\+[0-9]", "secret": "[:=#\"'][^\\p{L}\n]{0,8}(?:[A-Za-z0-9_/+=-]{8}|[0-9:]|[A-Za-z0-9._%+-]++[@:])"}
 BASE = ("email", "ip", "card", "phone")
 SEED_FORM = r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
+#: Labels of hashes that anyone may see, such as ``sha256: `` or ``commit = ``.
+CHECKSUM_LABEL = r"^(?:blake|checksum|commit|crc|digest|etag|hash|integrity|md|revision|sha)(?!\p{L})"
 ROUNDS = 3
-CONFIDENT = 0.7
+CONFIDENT = 0.65
 _LABEL = r"(\p{L}+[^\p{L}\n]*[:=#\"'][^\p{L}\n]*)$"
 
 
@@ -162,29 +165,35 @@ def _matches(kind: str) -> Column:
 
 
 def _discovered(spans: DataFrame) -> DataFrame:
-    """Values of no known form behind a pattern whose values mostly are, or behave like, seeds of one kind."""
-    spans = spans.withColumnRenamed("label", "pattern")
-    seed = F.when(F.col("kind") != "secret", F.col("kind")).when(F.col("match").rlike(SEED_FORM), "secret")
-    edges = materialize(spans.select("pattern", "match", seed.alias("kind")).distinct(), "personal-graph")
-    values = edges.where("kind is not null").select("match", "kind", F.lit(1.0).alias("score")).distinct()
+    """Values of no known form behind a trusted pattern, and hashes that no label calls a checksum.
+
+    A pattern is scored until it is trusted and never again, so the values that it reveals are no evidence for itself.
+    """
+    hashed = F.col("match").rlike(SEED_FORM) & ~F.col("label").rlike(CHECKSUM_LABEL)
+    seed = F.when(F.col("kind") != "secret", F.col("kind")).when(hashed, "secret")
+    spans = spans.withColumn("seed", seed).withColumnRenamed("label", "pattern")
+    edges = materialize(spans.select("pattern", "match", "seed").distinct(), "personal-graph")
+    seeds = edges.where("seed is not null").select("match", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))
     edges = edges.select("pattern", "match").distinct()
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
+    trusted = sizes.select("pattern", F.lit("").alias("kind"), F.lit(0.0).alias("score")).where("false")
     for _ in range(ROUNDS):
-        patterns = (
-            edges.join(values, "match")
+        revealed = edges.join(trusted, "pattern").select("match", "kind", "score")
+        known = seeds.union(revealed).groupBy("match", "kind").agg(F.max("score").alias("score"))
+        scores = (
+            edges.join(trusted, "pattern", "left_anti")
+            .join(known, "match")
             .groupBy("pattern", "kind")
             .agg(F.sum("score").alias("total"))
             .join(sizes, "pattern")
             .select("pattern", "kind", (F.col("total") / (F.col("size") + 1)).alias("score"))
         )
-        patterns = materialize(patterns, "personal-patterns")
-        passed = edges.join(patterns, "pattern").select("match", "kind", "score")
-        values = materialize(values.union(passed).groupBy("match", "kind").agg(F.max("score").alias("score")), "personal-values")
-    trusted = patterns.where(F.col("score") >= CONFIDENT).groupBy("pattern").agg(F.max(F.struct("score", "kind"))["kind"].alias("trusted"))
+        best = scores.where(F.col("score") >= CONFIDENT).groupBy("pattern").agg(F.max(F.struct("score", "kind")).alias("best"))
+        trusted = materialize(trusted.union(best.select("pattern", "best.kind", "best.score")), "personal-patterns")
     return (
         spans.where("kind = 'secret'")
-        .join(trusted, "pattern", "left")
-        .withColumn("kind", F.when(F.col("match").rlike(SEED_FORM), "secret").otherwise(F.col("trusted")))
+        .join(trusted.select("pattern", F.col("kind").alias("trusted")), "pattern", "left")
+        .withColumn("kind", F.coalesce("seed", "trusted"))
         .where("kind is not null")
         .select("high", "low", "kind", "start", "end", F.lit(True).alias("learned"))
     )

@@ -137,6 +137,22 @@ def test_context_of_every_kind_reveals_values_of_unknown_form(spark):
     assert masked == {i: f"{prose(i, 9)} {label}<{kinds[label]}> {prose(i, 5)}" for i, (label, _) in enumerate(rows)}
 
 
+def test_a_few_identifiers_do_not_make_a_context_personal(spark):
+    # Made-up addresses and host names behind one label, and checksums behind theirs.
+    values = [f"Host: 10.0.1.{i}" for i in range(36)] + [f"Host: server-{i}rack49" for i in range(60)]
+    values += [f"sha256: {hashlib.sha256(bytes([i])).hexdigest()}" for i in range(9)]
+    masked = mask_personal_data(documents(spark, list(enumerate(values)))).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == ["Host: <IP>"] * 36 + values[36:]
+
+
+def test_contexts_learn_from_values_that_other_contexts_reveal(spark):
+    # Made-up keys: those without a usual form stand behind "token" first, then alone behind "Key".
+    usual, odd = [hashlib.sha1(bytes([i])).hexdigest() for i in range(60)], [f"Zx{i}-abc-77qq" for i in range(9)]
+    values = [f"token = {key}" for key in usual + odd] + [f"Key: {key}" for key in [*odd, "last-88-Yw"]]
+    masked = mask_personal_data(documents(spark, list(enumerate(values)))).collect()
+    assert {row.text for row in masked} == {"token = <SECRET>", "Key: <SECRET>"}
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark):
     items = {1: prose(21, 30), 2: prose(22, 12), 3: "two words", 4: None}
     changed = items[1].split()
