@@ -8,7 +8,8 @@ The stages, each usable on its own over any series keyed by ``activity_id``:
    speed is well clear of easy are candidates; a sample is fast at or above
    the midpoint.  Neighbour times, distances and raw speeds are attached.
 4. ``find_efforts``: gaps and islands over fast samples, merging short gaps.
-5. ``edge_levels``: raw speed inside and just outside each effort.
+5. ``edge_levels``: raw speed inside and just outside each effort, from sums that
+   ``add_speed_sums`` gave its first and last sample.
 6. ``refine_edges``: start and end moved to where raw speed crosses the level
    midway between inside and outside, interpolated in time.
 7. ``interpolate_asof``: distance at a fractional time (inside the pipeline the
@@ -140,8 +141,12 @@ def find_efforts(flagged: DataFrame, merge_gap_s: int = 8) -> DataFrame:
     """Islands of fast samples; a new effort starts after a gap of more than ``merge_gap_s``.
 
     Returns ``activity_id, effort_id, first_s, last_s, avg_hr, max_hr`` with HR
-    over the effort's fast samples only.
+    over the effort's fast samples only.  After ``add_speed_sums``, the sums of
+    the first and last sample are kept as ``at_first`` and ``at_last``.
     """
+    sums = []
+    if "at_first" in flagged.columns:
+        sums = [F.min_by("at_first", "elapsed_s").alias("at_first"), F.max_by("at_last", "elapsed_s").alias("at_last")]
     fast = flagged.filter(F.col("is_fast"))
     w = _w()
     starts = fast.withColumn(
@@ -156,6 +161,35 @@ def find_efforts(flagged: DataFrame, merge_gap_s: int = 8) -> DataFrame:
         F.max("heart_rate_bpm").alias("max_hr"),
         F.min_by("distance_m", "elapsed_s").alias("first_distance_m"),
         F.max_by("distance_m", "elapsed_s").alias("last_distance_m"),
+        *sums,
+    )
+
+
+def add_speed_sums(flagged: DataFrame, params: RepParams = DEFAULT_PARAMS) -> DataFrame:
+    """What each sample must know of its run in case an effort starts or ends there.
+
+    ``at_first`` and ``at_last`` hold the mean raw speed just outside such an
+    effort, and running sums of raw speed up to its edge (``whole``) and up to
+    its trimmed edge (``trimmed``).  The mean inside any effort is then a
+    difference of two sums, without a look at its samples.  Speeds are added as
+    whole micrometres a second, so differences are exact.
+    """
+    trim, near, far = params.edge_trim_s, params.outside_near_s, params.outside_far_s
+    speed = F.round(F.col("speed_m_s") * 1_000_000).try_cast("long")
+
+    def up_to(offset_s: int) -> Column:
+        w = _w().rangeBetween(Window.unboundedPreceding, offset_s)
+        return F.struct(F.coalesce(F.sum(speed).over(w), F.lit(0)).alias("total"), F.count(speed).over(w).alias("n"))
+
+    def outside(begin_s: int, end_s: int) -> Column:
+        return F.avg("speed_m_s").over(_w().rangeBetween(begin_s, end_s))
+
+    return flagged.select(
+        "*",
+        F.struct(
+            outside(-far, -near).alias("outside"), up_to(trim - 1).alias("trimmed"), up_to(-1).alias("whole")
+        ).alias("at_first"),
+        F.struct(outside(near, far).alias("outside"), up_to(-trim).alias("trimmed"), up_to(0).alias("whole")).alias("at_last"),
     )
 
 
@@ -184,34 +218,24 @@ def band_join(
     return p.join(s, [key, "_bucket"]).filter(in_band).drop("_bucket")
 
 
-def edge_levels(efforts: DataFrame, flagged: DataFrame, params: RepParams = DEFAULT_PARAMS) -> DataFrame:
+def edge_levels(efforts: DataFrame) -> DataFrame:
     """Raw speed inside each effort (edges trimmed) and just before and after it.
 
-    ``start_level`` / ``end_level`` lie midway between inside speed and the speed
-    outside that edge; with no outside samples the inside speed is used.
+    ``efforts`` were found in samples with ``add_speed_sums``.  ``start_level`` /
+    ``end_level`` lie midway between inside speed and the speed outside that
+    edge; with no outside samples the inside speed is used.
     """
-    trim, near, far = params.edge_trim_s, params.outside_near_s, params.outside_far_s
-    first, last = F.col("first_s"), F.col("last_s")
-    samples = flagged.select("activity_id", "elapsed_s", "speed_m_s")
-    pairs = band_join(efforts, samples, [(first - far, last + far)], bucket_s=64)
-    t, v = F.col("elapsed_s"), F.col("speed_m_s")
-    levels = pairs.groupBy("activity_id", "effort_id").agg(
-        F.first("athlete_id").alias("athlete_id"),
-        F.first("first_s").alias("first_s"),
-        F.first("last_s").alias("last_s"),
-        F.first("avg_hr").alias("avg_hr"),
-        F.first("max_hr").alias("max_hr"),
-        F.first("first_distance_m").alias("first_distance_m"),
-        F.first("last_distance_m").alias("last_distance_m"),
-        F.coalesce(
-            F.avg(F.when(t.between(first + trim, last - trim), v)), F.avg(F.when(t.between(first, last), v))
-        ).alias("rep_speed"),
-        F.avg(F.when(t.between(first - far, first - near), v)).alias("before_speed"),
-        F.avg(F.when(t.between(last + near, last + far), v)).alias("after_speed"),
-    )
+
+    def inside(part: str) -> Column:
+        n = F.col(f"at_last.{part}.n") - F.col(f"at_first.{part}.n")
+        return F.when(n > 0, (F.col(f"at_last.{part}.total") - F.col(f"at_first.{part}.total")) / n / 1_000_000)
+
     rep = F.col("rep_speed")
-    return levels.withColumn("start_level", (F.coalesce(F.col("before_speed"), rep) + rep) / 2).withColumn(
-        "end_level", (F.coalesce(F.col("after_speed"), rep) + rep) / 2
+    return (
+        efforts.withColumn("rep_speed", F.coalesce(inside("trimmed"), inside("whole")))
+        .withColumn("start_level", (F.coalesce("at_first.outside", rep) + rep) / 2)
+        .withColumn("end_level", (F.coalesce("at_last.outside", rep) + rep) / 2)
+        .drop("at_first", "at_last")
     )
 
 
@@ -470,14 +494,13 @@ def detect_reps(
     usual-speed gate and minimum rep count) for runs an athlete marked as a
     workout; the length gates still apply.  ``materialize`` (for example
     ``pacekeep.sources.io.materialize``) stores the flagged samples once,
-    since four later stages read them.
+    since later stages read them twice.
     """
     smoothed = smooth_series(samples, params.smooth_half_window_s)
     flagged = flag_samples(smoothed, params, gated=gated)
     if materialize is not None:
         flagged = materialize(flagged, "flagged_samples")
-    efforts = find_efforts(flagged, params.merge_gap_s)
-    levels = edge_levels(efforts, flagged, params)
+    levels = edge_levels(find_efforts(add_speed_sums(flagged, params), params.merge_gap_s))
     edges = refine_edges(levels, flagged, params)
     candidates = candidate_reps(edges, params)
     usual = trailing_usual_speed(activities, params) if gated else None

@@ -264,7 +264,7 @@ def fast_efforts(spark: SparkSession, root: str) -> DataFrame:
 def rep_edges(spark: SparkSession, root: str) -> DataFrame:
     """Each effort's refined start and end with the levels that placed them."""
     flagged = intervals.flag_samples(intervals.smooth_series(Inputs(spark, root).samples))
-    levels = intervals.edge_levels(intervals.find_efforts(flagged), flagged)
+    levels = intervals.edge_levels(intervals.find_efforts(intervals.add_speed_sums(flagged)))
     edges = intervals.refine_edges(levels, flagged)
     return levels.select(
         "activity_id", "effort_id", "first_s", "last_s", "rep_speed", "start_level", "end_level"

@@ -54,6 +54,29 @@ def test_gaps_of_eight_seconds_merge_and_nine_split(spark):
     assert [(e["first_s"], e["last_s"]) for e in efforts] == [(0, 12), (21, 23)]
 
 
+def test_levels_equal_means_over_the_samples_of_each_stretch(spark):
+    rnd, rows, t = random.Random(3), [], 0
+    for _ in range(400):
+        rows.append((1, 1, t, float(t), None, None, round(rnd.uniform(1, 6), 3)))
+        t += rnd.choice([1, 2, 2, 3, 9, 14])
+    fast = F.floor(F.col("elapsed_s") / 150) % 2 == 0
+    flagged = spark.createDataFrame(rows, SAMPLE_SCHEMA).select("*", fast.alias("is_fast"))
+    levels = intervals.edge_levels(intervals.find_efforts(intervals.add_speed_sums(flagged))).collect()
+    assert len(levels) > 8
+
+    def mean(begin, end):
+        own = [row[6] for row in rows if begin <= row[2] <= end]
+        return sum(own) / len(own) if own else None
+
+    for row in levels:
+        first, last = row["first_s"], row["last_s"]
+        inside = mean(first + 10, last - 10) or mean(first, last)
+        before, after = mean(first - 40, first - 12) or inside, mean(last + 12, last + 40) or inside
+        assert row["rep_speed"] == pytest.approx(inside, abs=1e-9)
+        assert row["start_level"] == pytest.approx((before + inside) / 2, abs=1e-9)
+        assert row["end_level"] == pytest.approx((after + inside) / 2, abs=1e-9)
+
+
 def test_asof_interpolation_matches_brute_force(spark):
     rnd = random.Random(5)
     samples = []
@@ -141,7 +164,8 @@ def test_edge_distances_equal_asof_interpolation(spark, data_root):
 
     i = Inputs(spark, os.path.join(data_root, "sf0.01"))
     flagged = intervals.flag_samples(intervals.smooth_series(i.samples))
-    edges = intervals.refine_edges(intervals.edge_levels(intervals.find_efforts(flagged), flagged), flagged)
+    levels = intervals.edge_levels(intervals.find_efforts(intervals.add_speed_sums(flagged)))
+    edges = intervals.refine_edges(levels, flagged)
     points = edges.select("activity_id", "effort_id", F.col("start_s").alias("at_s"), F.col("start_distance_m").alias("mine"))
     points = points.unionByName(
         edges.select("activity_id", "effort_id", F.col("end_s").alias("at_s"), F.col("end_distance_m").alias("mine"))
