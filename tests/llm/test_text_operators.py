@@ -27,8 +27,8 @@ def key(row):
     return tuple((value is None, value) for value in row)
 
 
-@pytest.mark.parametrize("length", [50, 7])
-def test_repeats_equal_a_search_through_all_earlier_documents(spark, length):
+@pytest.mark.parametrize(("length", "tree_words"), [(50, 1 << 16), (50, 300), (7, 1 << 16), (7, 0)])
+def test_repeats_equal_a_search_through_all_earlier_documents(spark, length, tree_words):
     rows, expected = awkward(), []
     runs = {}
     for doc, text in rows:
@@ -43,7 +43,7 @@ def test_repeats_equal_a_search_through_all_earlier_documents(spark, length):
                 gone |= set(range(i, i + length))
         kept = " ".join(word for i, word in enumerate(own) if i not in gone)
         expected.append((doc, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
-    found = remove_repeats(documents(spark, rows), length).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    found = remove_repeats(documents(spark, rows), length, tree_words).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
     assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
 
 
