@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeep.llm.components import connected_components
+from pacekeep.llm.lookups import look_up
 from pacekeep.llm.words import lists, mix, runs_of, small_batches, words_of
 from pacekeep.sources.io import materialize
 
@@ -55,8 +56,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "near-signed",
     )
     taking_part = signed.where("doc_id is not null and n_shingles > 0")
-    classes = taking_part.groupBy("high", "low").agg(F.min("doc_id").alias("item"))
-    items = taking_part.join(classes, ["high", "low"]).where("doc_id = item")
+    classes = taking_part.groupBy("high", "low").agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"))
+    items = look_up(taking_part, classes, ["high", "low"]).where("doc_id = item")
 
     members = items.select("item", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -75,14 +76,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if not more.isEmpty():
         components = materialize(connected_components(links.union(more)), "near-components")
 
+    component = F.coalesce("component", "item").alias("component_id")
+    labels = classes.join(components, "item", "left").select("high", "low", "copies", component)
+    columns = ["doc_id", "n_shingles", "component_id"]
+    alone = signed.where("doc_id is null or n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     return (
-        signed.join(classes, ["high", "low"], "left")
-        .join(components, "item", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(F.expr("doc_id is not null and n_shingles > 0"), F.coalesce("component", "item")).otherwise(F.col("doc_id")).alias("component_id"),
-        )
+        look_up(taking_part, labels, ["high", "low"])
+        .select(columns)
+        .union(alone.select(columns))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 

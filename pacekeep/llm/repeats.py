@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacekeep.llm.lookups import look_up
 from pacekeep.llm.words import lists, runs_of, small_batches, words_of
 from pacekeep.sources.io import materialize
 
@@ -35,8 +36,6 @@ LENGTH = 50
 BRANCH = 20
 #: Words of all stretches in a group, up to which it becomes a tree in the memory of one task.
 TREE_WORDS = 1 << 16
-#: Nodes with more than this share of all suffixes are looked up without a shuffle; there can be 1000 at most.
-_HEAVY = 1000
 _LAST = (1 << 63) - 1
 _EMPTY = hashlib.sha256(b"").hexdigest()
 
@@ -61,8 +60,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, tree_words: int = TREE
         ),
         "repeats-described",
     )
-    firsts = described.groupBy("digest", "sha256").agg(F.min("place").alias("first"))
-    described_firsts = described.join(firsts, ["digest", "sha256"]).where("place = first")
+    firsts = described.groupBy("digest", "sha256").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    described_firsts = look_up(described, firsts, ["digest", "sha256"]).where("place = first")
 
     branches = described_firsts.select("place", "digest", F.inline(F.arrays_zip("branches", "sizes"))).withColumnsRenamed(
         {"branches": "branch", "sizes": "size"}
@@ -96,8 +95,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, tree_words: int = TREE
     )
     whole_copy = (F.col("place") > F.col("first")) & (F.col("n_words") >= length)
     return (
-        described.drop("branches", "sizes")
-        .join(firsts, ["digest", "sha256"])
+        look_up(described.drop("branches", "sizes"), firsts, ["digest", "sha256"])
         .join(cut, ["place", "digest"], "left")
         .select(
             "doc_id",
@@ -131,14 +129,10 @@ def _repeats_in_large_groups(suspects: DataFrame, length: int) -> DataFrame:
     )
     nodes = (
         suffixes.groupBy("node")
-        .agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("leaves"))
+        .agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("copies"))
         .where("low < high")
     )
-    nodes = materialize(nodes.select("node", "low", "leaves"), "repeats-nodes")
-    most = suffixes.count() // _HEAVY
-    heavy = F.broadcast(nodes.where(F.col("leaves") > most).select("node", "low"))
-    others = suffixes.join(heavy, "node", "left_anti").join(nodes.where(F.col("leaves") <= most).select("node", "low"), "node")
-    found = suffixes.join(heavy, "node").union(others).where("place > low")
+    found = look_up(suffixes, materialize(nodes.drop("high"), "repeats-nodes"), ["node"]).where("place > low")
     return found.select("place", "digest", "begin", (F.col("begin") + length).alias("end"))
 
 

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pacekeep.llm import licences
 from pacekeep.llm.characters import character_counts
 from pacekeep.llm.decontamination import drop_contaminated, find_benchmark_passages
 from pacekeep.llm.licences import find_licences, known_licences
+from pacekeep.llm.lookups import look_up
 from pacekeep.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from pacekeep.llm.personal_data import mask_personal_data, summarise_personal_data
 from pacekeep.llm.repeats import remove_repeats
@@ -47,6 +49,14 @@ def test_repeats_equal_a_search_through_all_earlier_documents(spark, length, tre
     assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
 
 
+def test_common_and_rare_keys_find_their_values(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id div 4) as key")
+    values = rows.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("key != 7")
+    found = look_up(rows, values, ["key"]).select("id", "key", "first")
+    expected = rows.join(values.drop("copies"), "key").select("id", "key", "first")
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 @pytest.mark.parametrize("size", [2, 5])
 @pytest.mark.parametrize("corpus", [awkward, family])
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, size, corpus):
