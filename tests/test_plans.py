@@ -97,3 +97,11 @@ def test_classifier_agrees_with_athletes_it_has_not_seen(spark, data_root):
     accuracy = sum((r["is_workout"] and r["label"] == 1.0) or (not r["is_workout"] and r["label"] == 0.0) for r in joined)
     assert len(joined) >= 200
     assert accuracy / len(joined) >= 0.75, accuracy / len(joined)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unique_samples_are_dealt_out_once_for_all_work_on_an_activity(spark, small):
+    assert _plan(Inputs(spark, small).stream_stats).count("Exchange hashpartitioning") == 1
