@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pacekeep.operators import classifier
+from pacekeep.operators import classifier, intervals
 from pacekeep.plans import builds, queries
 from pacekeep.plans.inputs import Inputs
 
@@ -105,3 +105,8 @@ def _plan(df) -> str:
 
 def test_unique_samples_are_dealt_out_once_for_all_work_on_an_activity(spark, small):
     assert _plan(Inputs(spark, small).stream_stats).count("Exchange hashpartitioning") == 1
+
+
+def test_both_speed_levels_come_from_one_pass_over_a_run(spark, small):
+    flagged = intervals.flag_samples(intervals.smooth_series(Inputs(spark, small).samples))
+    assert _plan(flagged).count("percentile(") == 1
