@@ -110,3 +110,7 @@ def test_unique_samples_are_dealt_out_once_for_all_work_on_an_activity(spark, sm
 def test_both_speed_levels_come_from_one_pass_over_a_run(spark, small):
     flagged = intervals.flag_samples(intervals.smooth_series(Inputs(spark, small).samples))
     assert _plan(flagged).count("percentile(") == 1
+
+
+def test_numbers_are_cleaned_without_a_trimmed_copy_of_each_cell(spark, small):
+    assert "trim(" not in _plan(queries.stage_sensor_samples(spark, small))
