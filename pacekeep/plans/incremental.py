@@ -9,6 +9,9 @@ athletes of a run under way.  A run recomputes the marts of changed athletes fro
 swaps those athletes' rows in each mart (other athletes' rows are carried over untouched) and commits
 fingerprints and watermark last.  A stop before that leaves the old ones, and the athletes of the
 stopped run are taken up again, so the next run reaches the same tables.
+
+What the samples of a single activity say, its stream metrics and candidate reps, is kept by activity.  Only
+activities whose samples are new or changed are measured; a later sync of the others' laps leaves that as it is.
 """
 
 from __future__ import annotations
@@ -20,10 +23,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeep.operators import calendar, staging
+from pacekeep.operators import calendar, intervals, series, staging
 from pacekeep.operators.history import VersionedTable, fingerprints
 from pacekeep.plans.inputs import Inputs
-from pacekeep.sources.io import materialize, shared_dir, temporary_stages
+from pacekeep.sources.io import kept_partitioned, materialize, shared_dir, temporary_stages
 
 REFRESHED_MARTS = ("fct_runs", "fct_training_load_daily", "fct_daily_nutrition", "mart_weekly_summary")
 
@@ -93,6 +96,29 @@ def current_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def measure_samples(i: Inputs, state_root: str, run: str) -> None:
+    """Give ``i`` the stream metrics and reps of its activities, measuring only those whose samples changed."""
+    tables = {name: VersionedTable(i.spark, os.path.join(state_root, f"_{name}")) for name in ("metrics", "candidates", "measured")}
+    rows = i.raw("sensor_samples").join(i.activities.select("activity_id"), "activity_id", "left_semi")
+    current = materialize(fingerprints(rows, "sensor_samples", ("athlete_id", "activity_id", "time"), "activity_id"), "measured")
+    known = tables["measured"].read()
+    new = current if known is None else materialize(current.join(known, current.columns, "left_anti"), "new_samples")
+    samples = staging.unique_samples(rows.join(new.select("activity_id"), "activity_id", "left_semi"))
+
+    def replace(name: str, fresh: DataFrame) -> DataFrame:
+        stored = tables[name].read()
+        kept = None if stored is None else stored.join(new.select("activity_id"), "activity_id", "left_anti")
+        tables[name].commit(fresh if kept is None else kept.unionByName(fresh), run)
+        return tables[name].read().join(current.select("activity_id"), "activity_id", "left_semi")
+
+    with kept_partitioned(staging.by_time(samples)) as samples:
+        i.stream_stats = replace("metrics", series.stream_metrics(samples, i.hr_max))
+        candidates = replace("candidates", intervals.measure_reps(samples, i.params, materialize=materialize))
+    replace("measured", new)
+    usual = intervals.trailing_usual_speed(i.activities, i.params)
+    i.reps = materialize(intervals.number_reps(intervals.qualify_reps(candidates, usual, i.params)), "reps")
+
+
 def refresh_marts(spark: SparkSession, root: str, state_root: str, as_of=None) -> dict[str, int]:
     """One incremental run over the exports in ``root``; returns the athletes refreshed.
 
@@ -124,7 +150,9 @@ def refresh_marts(spark: SparkSession, root: str, state_root: str, as_of=None) -
             return {"athletes": 0}
         run = uuid.uuid4().hex
         state["running"].commit(athletes, run)
-        fresh = _marts(AthleteSubset(spark, root, athletes, as_of))
+        subset = AthleteSubset(spark, root, athletes, as_of).share("activities")
+        measure_samples(subset, state_root, run)
+        fresh = _marts(subset)
         for name in REFRESHED_MARTS:
             table = VersionedTable(spark, os.path.join(state_root, name))
             current = table.read()

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from pacekeep.operators import history
+from pacekeep.operators import history, staging
 from pacekeep.plans import builds, incremental, queries
 from pacekeep.sources.io import read_table
 
@@ -64,3 +64,22 @@ def test_report_payload_sections_parse(spark, data_root, scratch_dir):
     for name in sections:
         for line in spark.read.text(os.path.join(out, name)).collect():
             json.loads(line["value"])
+
+
+def test_refresh_measures_each_activity_once(spark, data_root, scratch_dir, monkeypatch):
+    root, state, measured = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "state"), []
+    unique = staging.unique_samples
+
+    def seen(raw):
+        measured.append({row[0] for row in raw.select("activity_id").distinct().collect()})
+        return unique(raw)
+
+    monkeypatch.setattr(staging, "unique_samples", seen)
+    syncs = sorted(row[0] for row in read_table(spark, root, "lap_rows").select("synced_at").collect())
+    incremental.refresh_marts(spark, root, state, as_of=syncs[len(syncs) // 2])
+    incremental.refresh_marts(spark, root, state)
+    first, second = measured
+    assert first and second and not first & second
+    facts = queries.run_facts(spark, root)
+    refreshed = incremental.read_mart(spark, state, "fct_runs").select("activity_id", "hr_zone_1_s", "workout_label", "max_hr")
+    assert sorted(refreshed.collect(), key=str) == sorted(facts.select(refreshed.columns).collect(), key=str)
