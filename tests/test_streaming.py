@@ -3,12 +3,14 @@
 import os
 import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from pacekeep.operators import series, staging
 from pacekeep.sources.io import read_table
 from pacekeep.sources.schemas import SENSOR_SAMPLES
 from pacekeep.streaming import ingest_activity_stream, sample_stream_metrics
+from pacekeep.streaming.samples import ActivityMetrics
 
 
 def _split_files(src: str, dst: str, parts: int, order_by: str) -> list[str]:
@@ -75,3 +77,33 @@ def test_late_samples_of_one_stretch(spark, scratch_dir):
     batch = series.stream_metrics(staging.unique_samples(spark.createDataFrame(rows, SENSOR_SAMPLES)))
     got, want = (sorted([round(x, 9) if isinstance(x, float) else x for x in row] for row in df.select(batch.columns).collect()) for df in (streamed, batch))
     assert got == want
+
+
+def test_new_stretches_cost_one_call_to_the_state_store_each():
+    calls = []
+
+    class Store:
+        def __init__(self):
+            self.kept = {}
+
+        def __getattr__(self, name):
+            def call(*values):
+                calls.append(name)
+                if name == "updateValue":
+                    self.kept[values[0]] = values[1]
+                if name == "getValue":
+                    return self.kept[values[0]]
+                return {"containsKey": False, "iterator": iter(self.kept.items())}.get(name)
+
+            return call
+
+    class Handle:
+        getMapState = getValueState = lambda self, *schema: Store()
+
+    metrics = ActivityMetrics()
+    metrics.init(Handle())
+    seconds = range(0, 3000, 10)
+    rows = pd.DataFrame({"elapsed_s": seconds, "hr": 150.0, "v": 3.0})
+    (found,) = metrics.handleInputRows((1,), iter([rows]), None)
+    assert found["sample_count"][0] == len(seconds)
+    assert len(calls) <= 5 + 2
