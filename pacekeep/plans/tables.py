@@ -52,6 +52,6 @@ def build_marts(i: Inputs) -> dict[str, DataFrame]:
 
 
 def warehouse_tables(i: Inputs) -> dict[str, DataFrame]:
-    """All tables as plans over ``i``, with the run facts, which several marts read, stored."""
-    i.share("runs")
+    """All tables as plans over ``i``, with the models that several of them read stored."""
+    i.share("stream_stats", "runs")
     return {name: getattr(i, model) for name, model in STORED_MODELS.items()} | build_marts(i)

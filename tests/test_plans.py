@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pacekeep.operators import classifier, intervals
 from pacekeep.plans import builds, queries
 from pacekeep.plans.inputs import Inputs
+from pacekeep.plans.tables import warehouse_tables
 
 PLAN_JOBS = [
     "volume_ramp_entry",
@@ -107,6 +108,10 @@ def test_unique_samples_are_dealt_out_once_for_all_work_on_an_activity(spark, sm
     assert _plan(Inputs(spark, small).stream_stats).count("Exchange hashpartitioning") == 1
 
 
+def test_stream_metrics_are_computed_once_for_all_tables(spark, small):
+    assert "Window" not in _plan(warehouse_tables(Inputs(spark, small))["int_stream_metrics"])
+
+
 def test_both_speed_levels_come_from_one_pass_over_a_run(spark, small):
     flagged = intervals.flag_samples(intervals.smooth_series(Inputs(spark, small).samples))
     assert _plan(flagged).count("percentile(") == 1
