@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pacekeep.functions.cleaning import clean_numeric, is_blank, parse_pace
 from pacekeep.operators import calendar, intervals, nutrition, quality, reports, runs, series, staging
 from pacekeep.plans.inputs import Inputs
-from pacekeep.sources.io import materialize
+from pacekeep.sources.io import kept_partitioned, materialize
 
 # --- staging ---------------------------------------------------------------
 
@@ -466,10 +466,11 @@ def delta_encoded_streams(spark: SparkSession, root: str) -> DataFrame:
 
 def run_detail_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Per valid run: nested split, rep and route arrays, flattened to JSON text per section."""
-    i = Inputs(spark, root).share("activities", "samples")
+    i = Inputs(spark, root).share("activities")
+    with kept_partitioned(staging.by_time(i.samples)) as i.samples:
+        rep_facts = materialize(runs.workout_rep_facts(i.reps, i.runs), "fct_workout_reps")
+        profile = materialize(series.route_profile(i.samples, i.activities), "fct_run_route_profile")
     splits = runs.run_splits(i.km_splits, i.mile_splits, i.activities)
-    rep_facts = runs.workout_rep_facts(i.reps, i.runs)
-    profile = series.route_profile(i.samples, i.activities)
     return reports.flatten_run_details(reports.nest_run_details(splits, rep_facts, profile))
 
 

@@ -108,6 +108,10 @@ def test_unique_samples_are_dealt_out_once_for_all_work_on_an_activity(spark, sm
     assert _plan(Inputs(spark, small).stream_stats).count("Exchange hashpartitioning") == 1
 
 
+def test_run_details_read_their_parts_from_stored_copies(spark, small):
+    assert "Window" not in _plan(queries.run_detail_arrays(spark, small))
+
+
 def test_stream_metrics_are_computed_once_for_all_tables(spark, small):
     assert "Window" not in _plan(warehouse_tables(Inputs(spark, small))["int_stream_metrics"])
 
