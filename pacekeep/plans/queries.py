@@ -455,7 +455,7 @@ def load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_window_filter(spark: SparkSession, root: str, last_days: int = 30) -> DataFrame:
     """Each athlete's last ``last_days`` days of daily load, anchored at its latest covered day."""
-    return reports.filter_date_range(training_load_daily(spark, root), "date_day", last_days=last_days)
+    return reports.filter_date_range(volume_ramp_entry(spark, root), "date_day", last_days=last_days)
 
 
 def delta_encoded_streams(spark: SparkSession, root: str) -> DataFrame:
