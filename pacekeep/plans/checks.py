@@ -74,7 +74,7 @@ def table_checks(t: dict[str, DataFrame], max_lag_days: int = MAX_SYNC_LAG_DAYS)
     checks = [
         C("unique_activities_activity_id", "error", quality.check_unique(acts, ["activity_id"])),
         C("unique_km_splits_activity_split", "error", quality.check_unique(km, ["activity_id", "split_number"])),
-        C("unique_samples_activity_second", "error", quality.check_unique(samples, ["activity_id", "elapsed_s"])),
+        C("unique_samples_activity_second", "error", quality.check_unique_in_series(samples, "activity_id", "elapsed_s")),
         C("unique_intake_days_athlete_date", "error", quality.check_unique(days, ["athlete_id", "log_date"])),
         C("unique_goals_goal_id", "error", quality.check_unique(goals, ["goal_id"])),
         C("accepted_values_intake_day_type", "error", quality.check_accepted_values(days, "day_type", quality.ACCEPTED_DAY_TYPES)),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pacekeep.operators import calendar, intervals, series, staging
 from pacekeep.operators.history import VersionedTable, fingerprints
 from pacekeep.plans.inputs import Inputs
-from pacekeep.sources.io import kept_partitioned, materialize, shared_dir, temporary_stages
+from pacekeep.sources.io import kept_partitioned, kept_stages, materialize, shared_dir, temporary_stages
 
 REFRESHED_MARTS = ("fct_runs", "fct_training_load_daily", "fct_daily_nutrition", "mart_weekly_summary")
 
@@ -113,7 +113,8 @@ def measure_samples(i: Inputs, state_root: str, run: str) -> None:
 
     with kept_partitioned(staging.by_time(samples)) as samples:
         i.stream_stats = replace("metrics", series.stream_metrics(samples, i.hr_max))
-        candidates = replace("candidates", intervals.measure_reps(samples, i.params, materialize=materialize))
+        with kept_stages(i.spark) as keep:
+            candidates = replace("candidates", intervals.measure_reps(samples, i.params, materialize=keep))
     replace("measured", new)
     usual = intervals.trailing_usual_speed(i.activities, i.params)
     i.reps = materialize(intervals.number_reps(intervals.qualify_reps(candidates, usual, i.params)), "reps")

@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pacekeep.operators import classifier, intervals
+from pacekeep.operators import classifier, intervals, quality, staging
 from pacekeep.plans import builds, queries
 from pacekeep.plans.inputs import Inputs
 from pacekeep.plans.tables import warehouse_tables
+from pacekeep.sources.io import kept_partitioned, kept_stages
 
 PLAN_JOBS = [
     "volume_ramp_entry",
@@ -108,6 +109,34 @@ def test_unique_samples_are_dealt_out_once_for_all_work_on_an_activity(spark, sm
     assert _plan(Inputs(spark, small).stream_stats).count("Exchange hashpartitioning") == 1
 
 
+def _shuffles(plan) -> int:
+    """Shuffles in a physical plan, without those that made the copies it reads."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    inputs = plan.children()
+    return (plan.nodeName() == "Exchange") + sum(_shuffles(inputs.apply(n)) for n in range(inputs.size()))
+
+
+def test_reps_are_found_without_another_shuffle_of_samples(spark, small):
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        with kept_partitioned(staging.by_time(Inputs(spark, small).samples)) as samples, kept_stages(spark) as keep:
+            assert samples.count()
+            for built in (intervals.measure_reps(samples, materialize=keep), quality.check_unique_in_series(samples, "activity_id", "elapsed_s")):
+                assert _shuffles(built._jdf.queryExecution().executedPlan()) == 0
+        assert spark.conf.get(setting) == "true"
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_no_table_of_all_seconds_is_held_in_memory(spark, small):
+    samples = Inputs(spark, small).samples
+    assert "Aggregate" not in _plan(samples)
+    assert _plan(samples).count("Sort [") == _plan(staging.by_time(samples)).count("Sort [") == 1
+
+
 def test_run_details_read_their_parts_from_stored_copies(spark, small):
     assert "Window" not in _plan(queries.run_detail_arrays(spark, small))
 

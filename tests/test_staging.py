@@ -1,6 +1,8 @@
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from pacekeep.operators import staging
 from pacekeep.sources.schemas import INTAKE_LOG, LAP_ROWS
 
@@ -111,6 +113,14 @@ def test_unique_samples_count_copies_once(spark):
     assert "cadence" not in staging.unique_samples(raw).columns
 
 
+def test_differing_rows_of_one_second_keep_the_larger_value_of_each_field(spark):
+    rows = [(1, 9, 0, "5", None, "3.0"), (1, 9, 0, "4", "120", "x"), (1, 9, None, "1", None, "2"), (1, 9, None, "2", None, "1"), (None, 9, 0, "7", None, None)]
+    raw = spark.createDataFrame(rows, "activity_id bigint, athlete_id bigint, time int, distance string, heartrate string, velocity_smooth string")
+    got = staging.unique_samples(raw.withColumn("altitude", F.lit("8"))).drop("athlete_id").collect()
+    assert {tuple(row) for row in got} == {(1, 0, 5.0, 120.0, 8.0, 3.0), (1, None, 2.0, None, 8.0, 2.0), (None, 0, 7.0, None, 8.0, None)}
+    assert len(got) == 3
+
+
 def test_normalize_sheet_turns_typed_cells_into_text(spark):
     from pacekeep.sources.sheet import normalize_sheet
 
